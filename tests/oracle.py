@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,10 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v.replace(tzinfo=None))
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
