@@ -1,0 +1,45 @@
+"""Running aggregates over ordered rows within groups, without one task per group.
+
+A window partitioned by a group alone puts the whole group in one task; a
+group that holds a third of the data would then run on one core. Here the
+ordering column is cut into fixed-size chunks: one aggregate per
+(group, chunk), a window over those per-chunk rows gives the total of all
+earlier chunks, and a window partitioned by (group, chunk) adds the rows
+before each row inside its chunk. Every window then holds at most one chunk of
+rows, or one row per chunk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def running_aggregate(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
+                      how: str = "sum", inclusive: bool = True, chunk: int = 4096) -> DataFrame:
+    """Add ``out`` = ``how`` of ``value`` over the group's rows up to this one in ``order``.
+
+    ``order`` must be an integral column, unique within a group. With
+    ``inclusive=False`` the current row is left out. Empty prefixes give 0 for
+    ``sum`` and null for ``max`` / ``min``.
+    """
+    agg = _AGGS[how]
+    rows = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
+    per_chunk = rows.groupBy(*group, "_chunk").agg(agg(value).alias("_c"))
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.withColumn("_prev", agg("_c").over(earlier)).drop("_c")
+    rows = rows.join(per_chunk, [*group, "_chunk"])
+    end = 0 if inclusive else -1
+    inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    rows = rows.withColumn("_in", agg(value).over(inside))
+    if how == "sum":
+        total = F.coalesce(F.col("_prev"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+    elif how == "max":
+        total = F.greatest(F.col("_prev"), F.col("_in"))
+    else:
+        total = F.least(F.col("_prev"), F.col("_in"))
+    return rows.withColumn(out, total).drop("_chunk", "_prev", "_in")
