@@ -17,7 +17,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -40,13 +43,13 @@ def list_pieces(text, sep: str = ",", trim: bool = True, drop_empty: bool = True
     empty = text.isNull()
     if blank_is_empty:
         empty = empty | text.isin("", "[]")
-    return F.when(empty, _EMPTY).otherwise(parts)
+    return F.when(empty, _empty()).otherwise(parts)
 
 
 def exact_pieces(text, sep: str = ", ") -> Column:
     """Split on an exact separator, keeping every piece as it is; null gives nothing."""
     text = _col(text)
-    return F.when(text.isNull(), _EMPTY).otherwise(F.split(text, re.escape(sep)))
+    return F.when(text.isNull(), _empty()).otherwise(F.split(text, re.escape(sep)))
 
 
 # Patterns for the first element of a Python-style list literal: a record

@@ -105,7 +105,7 @@ def bin_index(v: Column, lo: Column, width: Column, bins: Column) -> Column:
 
 
 def gaussian_kde_grid(df: DataFrame, group: str, value: str, points: int = 100,
-                      bw_adjust: float = 0.5, cut: float = 2.0) -> DataFrame:
+                      bw_adjust: float = 0.5, cut: float = 2.0, grid_name: str = "rating") -> DataFrame:
     """Kernel density per group on an even grid: the data behind a violin chart.
 
     Bandwidth ``h = bw_adjust * stddev_samp * n^(-1/5)``; the grid runs from
@@ -126,13 +126,13 @@ def gaussian_kde_grid(df: DataFrame, group: str, value: str, points: int = 100,
     grid = stats.select(group, "_n", "_h", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"),
                         lo.alias("_lo"), hi.alias("_hi"))
     grid = grid.select(group, "_n", "_h", F.col("point").cast("int").alias("point"),
-                       (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_i") / float(points - 1)).alias("rating"))
-    z = (F.col("rating") - F.col(value)) / F.col("_h")
+                       (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_i") / float(points - 1)).alias("_x"))
+    z = (F.col("_x") - F.col(value)) / F.col("_h")
     kernel = F.exp(-0.5 * z * z) / (F.col("_h") * math.sqrt(2.0 * math.pi))
     dens = (grid.join(counts, group)
-            .groupBy(group, "point", "rating", "_n")
+            .groupBy(group, "point", "_x", "_n")
             .agg(F.sum(F.col("_c") * kernel).alias("_sum")))
-    return dens.select(group, "point", "rating", (F.col("_sum") / F.col("_n")).alias("density"))
+    return dens.select(group, "point", F.col("_x").alias(grid_name), (F.col("_sum") / F.col("_n")).alias("density"))
 
 
 def share_of(value: Column, partition: Sequence[str] = ()) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailcat.session import table_path
 from tailcat.sources.csv_files import read_csv, write_csv
-from tailcat.sources.exports import export_records, file_checks, over_long, typed_catalog, with_headers
+from tailcat.sources.exports import export_records, file_checks, file_headers, over_long, typed_catalog, with_headers
 from tailcat.sources.tables import FILM_COLUMN_NAMES, catalog_lines
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ CATALOG_COLUMNS = ["source_file", "source_line", *FILM_COLUMN_NAMES]
 
 def parsed_catalog(lines: DataFrame) -> DataFrame:
     """Typed catalog rows (with source position) from export lines."""
-    return typed_catalog(with_headers(export_records(lines)))
+    return typed_catalog(with_headers(export_records(lines), file_headers(lines)))
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records with more fields than their header, written to a quarantine table."""
-    rejects = over_long(with_headers(export_records(catalog_lines(spark, data_dir))))
+    lines = catalog_lines(spark, data_dir)
+    rejects = over_long(with_headers(export_records(lines), file_headers(lines)))
     path = table_path(spark, "catalog_quarantine")
     rejects.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
@@ -46,7 +47,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: header check, record counts, and whether a strict load accepts it."""
-    return file_checks(export_records(catalog_lines(spark, data_dir)))
+    lines = catalog_lines(spark, data_dir)
+    return file_checks(export_records(lines), file_headers(lines))
 
 
 def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

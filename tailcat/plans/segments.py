@@ -19,21 +19,20 @@ from tailcat.operators.stats import box_stats
 from tailcat.session import table_path
 from tailcat.sources.tables import films
 
-VC = F.col("vote_count")
 
 
 def _voted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films rows with a vote count, labelled at the inclusive mean cut."""
-    rows = films(spark, data_dir).where(VC.isNotNull())
+    rows = films(spark, data_dir).where(F.col("vote_count").isNotNull())
     return with_segment(rows, "vote_count", "inclusive")
 
 
 def head_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total titles, mean votes, head size (votes >= mean) and head/tail percentages."""
-    rows = films(spark, data_dir).where(VC.isNotNull())
+    rows = films(spark, data_dir).where(F.col("vote_count").isNotNull())
     cut = mean_cut(rows, "vote_count")
-    out = rows.agg(F.count(F.lit(1)).alias("titles"), F.avg(VC).alias("mean_votes"),
-                   F.count_if(VC >= cut).alias("head_titles"))
+    out = rows.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("vote_count")).alias("mean_votes"),
+                   F.count_if(F.col("vote_count") >= cut).alias("head_titles"))
     head_pct = 100.0 * F.col("head_titles") / F.col("titles")
     return out.select("titles", "mean_votes", "head_titles", head_pct.alias("head_pct"),
                       (100.0 - head_pct).alias("tail_pct"))
@@ -53,7 +52,7 @@ FROM v, m
 def long_tail_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every voted title ranked by votes (descending, id ascending), labelled head or tail."""
     rows = _voted(spark, data_dir).select("id", "vote_count", "segment")
-    ranked = global_row_number(rows, [VC.desc(), F.col("id").asc()], "rank")
+    ranked = global_row_number(rows, [F.col("vote_count").desc(), F.col("id").asc()], "rank")
     return ranked.select("rank", "id", "vote_count", "segment")
 
 
@@ -70,11 +69,11 @@ def title_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row labelled under the inclusive, strict and rated mean-split rules."""
     rows = films(spark, data_dir)
     m = mean_cut(rows, "vote_count")
-    r = mean_cut(rows, "vote_count", VC > 0)
+    r = mean_cut(rows, "vote_count", F.col("vote_count") > 0)
     return rows.select("id", "vote_count",
-                       segment_label(VC, m, "inclusive").alias("inclusive"),
-                       segment_label(VC, m, "strict").alias("strict"),
-                       segment_label(VC, r, "rated").alias("rated"))
+                       segment_label(F.col("vote_count"), m, "inclusive").alias("inclusive"),
+                       segment_label(F.col("vote_count"), m, "strict").alias("strict"),
+                       segment_label(F.col("vote_count"), r, "rated").alias("rated"))
 
 
 TITLE_SEGMENTS_SQL = """
@@ -89,10 +88,10 @@ FROM films, m
 
 def rated_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head/tail split recomputed over titles with at least one vote."""
-    rows = films(spark, data_dir).where(VC > 0)
+    rows = films(spark, data_dir).where(F.col("vote_count") > 0)
     cut = mean_cut(rows, "vote_count")
-    out = rows.agg(F.count(F.lit(1)).alias("titles"), F.avg(VC).alias("mean_votes"),
-                   F.count_if(VC >= cut).alias("head_titles"))
+    out = rows.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("vote_count")).alias("mean_votes"),
+                   F.count_if(F.col("vote_count") >= cut).alias("head_titles"))
     return out.select("titles", "mean_votes", "head_titles",
                       (F.col("titles") - F.col("head_titles")).alias("tail_titles"),
                       (100.0 * F.col("head_titles") / F.col("titles")).alias("head_pct"))
@@ -112,7 +111,7 @@ FROM v, m
 def rating_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of voted titles in head and tail, and whether the tail rates lower."""
     rows = _voted(spark, data_dir)
-    rated = (VC > 0) & F.col("vote_average").isNotNull()
+    rated = (F.col("vote_count") > 0) & F.col("vote_average").isNotNull()
     out = rows.agg(
         F.avg(F.when(rated & (F.col("segment") == HEAD), F.col("vote_average"))).alias("head_mean"),
         F.avg(F.when(rated & (F.col("segment") == TAIL), F.col("vote_average"))).alias("tail_mean"))
@@ -140,7 +139,7 @@ def segment_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for s in (HEAD, TAIL):
         counts += [F.count_if(seg == s).alias(f"{s}_total"),
-                   F.count_if((seg == s) & (VC == 0)).alias(f"{s}_zero_votes"),
+                   F.count_if((seg == s) & (F.col("vote_count") == 0)).alias(f"{s}_zero_votes"),
                    F.count_if((seg == s) & (F.col("vote_average") > 7)).alias(f"{s}_rated_over_7")]
     wide = rows.agg(*counts)
     long = wide.select(F.explode(F.array(*[
@@ -181,12 +180,12 @@ def head_tail_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = films(spark, data_dir)
     cut = mean_cut(rows, "vote_count")
     rows = rows.withColumn("decade", decade_of(release_year("release_date")))
-    rows = rows.where(F.col("decade").isNotNull() & VC.isNotNull())
+    rows = rows.where(F.col("decade").isNotNull() & F.col("vote_count").isNotNull())
     out = rows.groupBy("decade").agg(
         F.count(F.lit(1)).alias("titles"),
-        F.count_if(VC >= cut).alias("head_titles"),
-        F.count_if(VC == 0).alias("zero_vote_titles"),
-        F.avg(F.when(VC > 0, F.col("vote_average"))).alias("mean_rating"))
+        F.count_if(F.col("vote_count") >= cut).alias("head_titles"),
+        F.count_if(F.col("vote_count") == 0).alias("zero_vote_titles"),
+        F.avg(F.when(F.col("vote_count") > 0, F.col("vote_average"))).alias("mean_rating"))
     return out.withColumn("head_pct", 100.0 * F.col("head_titles") / F.col("titles"))
 
 
@@ -277,9 +276,9 @@ def country_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_zero_vote_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every voted row with its rating; zero-vote rows get a rating drawn from voted rows."""
-    rows = films(spark, data_dir).where(VC.isNotNull())
-    donors = rows.where((VC > 0) & F.col("vote_average").isNotNull())
-    out = impute_from_donors(rows, donors, "vote_average", VC == 0, seed, "imputed_rating")
+    rows = films(spark, data_dir).where(F.col("vote_count").isNotNull())
+    donors = rows.where((F.col("vote_count") > 0) & F.col("vote_average").isNotNull())
+    out = impute_from_donors(rows, donors, "vote_average", F.col("vote_count") == 0, seed, "imputed_rating")
     return out.select("id", "vote_count", "imputed_rating")
 
 
@@ -289,9 +288,9 @@ def imputed_rating_by_segment(spark: SparkSession, data_dir: str, seed: int = 42
     The imputed rating per row is written as a side table first; the box
     statistics are computed from that table.
     """
-    rows = films(spark, data_dir).where(VC.isNotNull())
-    donors = rows.where((VC > 0) & F.col("vote_average").isNotNull())
-    imputed = impute_from_donors(rows, donors, "vote_average", VC == 0, seed, "imputed_rating")
+    rows = films(spark, data_dir).where(F.col("vote_count").isNotNull())
+    donors = rows.where((F.col("vote_count") > 0) & F.col("vote_average").isNotNull())
+    imputed = impute_from_donors(rows, donors, "vote_average", F.col("vote_count") == 0, seed, "imputed_rating")
     imputed = with_segment(imputed, "vote_count", "inclusive")
     path = table_path(spark, "imputed_ratings")
     imputed.write.mode("overwrite").parquet(path)

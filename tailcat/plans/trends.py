@@ -18,11 +18,8 @@ from tailcat.operators.stats import quantiles
 from tailcat.plans import _sql
 from tailcat.sources.tables import films, stop_phrases
 
-YEAR = release_year("release_date")
-
-
 def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = films(spark, data_dir).withColumn("year", YEAR)
+    rows = films(spark, data_dir).withColumn("year", release_year("release_date"))
     return rows.where(F.col("year").isNotNull())
 
 
