@@ -121,3 +121,33 @@ def test_file_checks_flag_a_bad_header(spark):
                                   "file_name string, line_no bigint, line string")
     row = file_checks(export_records(lines), file_headers(lines)).first()
     assert row.header_ok is False and row.accepted is False
+
+
+def test_reading_csv_files_from_storage(spark, scratch_dir):
+    from tailcat.sources.csv_catalog import read_catalog_csv, rejected_records
+    for name, lines in [("b_export.csv", FILE_A), ("c_export.csv", FILE_B)]:
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(lines) if name.startswith("c") else "\n".join(lines))
+    with open(os.path.join(scratch_dir, "notes.txt"), "w") as fh:
+        fh.write("not an export")
+    rows = read_catalog_csv(spark, scratch_dir).collect()
+    assert sorted((r.source_file, r.source_line) for r in rows) == [
+        ("b_export.csv", 2), ("b_export.csv", 3), ("b_export.csv", 7), ("b_export.csv", 8), ("b_export.csv", 9),
+        ("c_export.csv", 2)]
+    assert [r.keywords for r in rows if r.source_file == "c_export.csv"] == ["D"]
+    assert [r.source_line for r in rejected_records(spark, scratch_dir).collect()] == [5]
+    first = read_catalog_csv(spark, scratch_dir, first_only=True).collect()
+    assert {r.source_file for r in first} == {"b_export.csv"}
+    import pytest
+    with pytest.raises(ValueError):
+        read_catalog_csv(spark, scratch_dir, on_bad_lines="error")
+
+
+def test_normalize_and_resolve_columns(spark):
+    import pytest
+    from tailcat.operators.columns import normalize_columns, resolve_column
+    df = normalize_columns(spark.createDataFrame([(1, 2)], "` Vote_Count ` long, TITLE long"))
+    assert df.columns == ["vote_count", "title"]
+    assert resolve_column(df, "votes", "vote") == "vote_count"
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`A` long, `a ` long"))
