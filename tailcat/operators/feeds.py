@@ -38,7 +38,7 @@ def latest_by_key(df: DataFrame, entity: str, order: Sequence[str], values: Sequ
 
 
 def late_rows(df: DataFrame, entity: str, event_time: str, arrival_time: str,
-              bucket_seconds: int = 86400) -> DataFrame:
+              bucket_seconds: int = 3600) -> DataFrame:
     """Rows for which another row of the same entity has a later ``event_time``
     and an earlier ``arrival_time``.
 

@@ -27,7 +27,7 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                       *[F.col("_q")[i].cast("bigint").alias(name) for i, (name, _) in enumerate(QUANTILES)])
 
 
-def approx_distinct_keywords_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_keywords_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct lower-cased keyword phrases per release year."""
     rows = films(spark, data_dir).select(release_year("release_date").alias("year"), "keywords")
     rows = rows.where(F.col("year").isNotNull())
