@@ -56,15 +56,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     Ties in ``order`` take consecutive numbers in an arbitrary but fixed order.
     """
     durable_dir(df.sparkSession)
+    part, pos, offset, n = "_rownum_part", "_rownum_pos", "_rownum_offset", "_rownum_n"
     sorted_rows = (df.orderBy(*order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_pos", F.monotonically_increasing_id())
+                   .withColumn(part, F.spark_partition_id())
+                   .withColumn(pos, F.monotonically_increasing_id())
                    .checkpoint(eager=True))
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias(n))
     offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        offset, F.sum(n).over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)))
     # one row per partition: a bounded side, so it is broadcast explicitly
-    ranked = sorted_rows.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (ranked.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
-            .drop("_part", "_pos", "_offset"))
+    ranked = sorted_rows.join(F.broadcast(offsets.select(part, offset)), part)
+    local = F.col(pos) - F.shiftleft(F.col(part).cast("bigint"), 33)
+    return (ranked.withColumn(name, F.coalesce(F.col(offset), F.lit(0)) + local + 1)
+            .drop(part, pos, offset))
