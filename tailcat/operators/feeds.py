@@ -2,7 +2,8 @@
 
 ``dedup_by_key`` keeps one row per delivery key (redelivered copies are
 identical), ``latest_by_key`` picks each entity's newest row by an ordering
-key, and ``late_rows`` finds rows that arrived after a newer row of the same
+key (a sort-based partial aggregate, since its struct buffer is not
+fixed-width), and ``late_rows`` finds rows that arrived after a newer row of the same
 entity. All three aggregate with partial (map-side) aggregation or bucketed
 windows, so an entity that owns a large share of the feed is never gathered
 into one task.
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 
 
 def dedup_by_key(df: DataFrame, key: str, count_name: str | None = None) -> DataFrame:
-    """One row per ``key``; ``count_name`` (optional) counts the copies collapsed."""
-    others = [c for c in df.columns if c != key]
-    aggs = [F.first(c, ignorenulls=False).alias(c) for c in others]
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    return df.groupBy(key).agg(*aggs).select(*df.columns, *([count_name] if count_name else []))
+    """One row per ``key`` for feeds whose redelivered copies are identical rows.
+
+    Grouping by every column (rather than taking ``first`` of each) keeps the
+    aggregation hash-based with fixed-width buffers, merges copies on every
+    partition before the shuffle, and would keep two differing rows of one key
+    visible instead of silently picking one. ``count_name`` counts the copies.
+    """
+    aggs = [F.count(F.lit(1)).alias(count_name)] if count_name else [F.lit(1).alias("_one")]
+    out = df.groupBy(*df.columns).agg(*aggs)
+    return out if count_name else out.drop("_one")
 
 
 def latest_by_key(df: DataFrame, entity: str, order: Sequence[str], values: Sequence[str],

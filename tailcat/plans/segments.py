@@ -262,16 +262,20 @@ FROM a
 
 
 def country_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of the eight commonest first production countries within head and tail."""
+    """Share of the eight commonest first production countries within head and tail.
+
+    One scan: rows are counted per (segment, country) first; the top eight and
+    the shares are then computed on that small table.
+    """
     rows = _voted(spark, data_dir).withColumn("country", first_country("production_countries"))
-    rows = rows.where(F.col("country").isNotNull())
-    totals = rows.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (rows.where(F.col("country").isNotNull())
+              .groupBy("segment", "country").agg(F.count(F.lit(1)).alias("titles")))
+    totals = counts.groupBy("country").agg(F.sum("titles").alias("_n"))
     top8 = top_k(totals, 8, [F.col("_n").desc(), F.col("country").asc()]).select("country")
     # eight rows at most: a bounded side, broadcast explicitly
-    kept = rows.join(F.broadcast(top8), "country", "left_semi")
-    counts = kept.groupBy("segment", "country").agg(F.count(F.lit(1)).alias("titles"))
+    kept = counts.join(F.broadcast(top8), "country", "left_semi")
     pct = 100.0 * F.col("titles") / F.sum("titles").over(Window.partitionBy("segment"))
-    return counts.withColumn("pct", pct.cast("double"))
+    return kept.select("segment", "country", "titles", pct.cast("double").alias("pct"))
 
 
 def impute_zero_vote_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
