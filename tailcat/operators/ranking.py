@@ -50,6 +50,15 @@ def rank_top(df: DataFrame, k: int, order: Sequence[Column], name: str) -> DataF
     return df.withColumn(name, F.when(pos <= k, pos).cast("int"))
 
 
+def split_at_rank(rank: Column, cut: Column, first: str = "head", rest: str = "tail") -> Column:
+    """Label the first ``cut`` rows of a ranking ``first`` and the others ``rest``.
+
+    With ``cut`` = the number of rows at or above the mean, this is the
+    inclusive head/tail split expressed on ranks.
+    """
+    return F.when(rank <= cut, F.lit(first)).otherwise(F.lit(rest))
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..N in ``order`` with a distributed sort.
 

@@ -101,3 +101,18 @@ def test_train_test_split_covers_model_rows(spark, sf001):
     rows = models.model_rows(spark, sf001).count()
     assert len(split) == rows
     assert abs((split.part == "test").mean() - 0.2) < 0.03
+
+
+def test_one_hot_drops_first_sorted_level(spark):
+    from tailcat.operators.features import one_hot
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "c")], "id int, g string")
+    out = {r.id: r for r in one_hot(df, ["g"]).collect()}
+    assert set(one_hot(df, ["g"]).columns) == {"id", "g_b", "g_c"}
+    assert (out[1].g_b, out[1].g_c, out[2].g_b, out[3].g_b, out[4].g_c) == (1, 0, 0, 0, 1)
+
+
+def test_regression_metrics(spark):
+    from tailcat.operators.features import regression_metrics
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (3.0, 3.0)], "actual double, predicted double")
+    r = regression_metrics(df).first()
+    assert r.rows == 3 and math.isclose(r.r2, 1 - 1 / 2) and math.isclose(r.rmse, math.sqrt(1 / 3))

@@ -134,3 +134,14 @@ def test_late_rows_match_brute_force(spark):
     got = {r.rid for r in late_rows(df, "e", "ev", "arr", bucket_seconds=700).collect()}
     want = {a[0] for a in rows if any(b[1] == a[1] and b[2] > a[2] and b[3] < a[3] for b in rows)}
     assert got == want
+
+
+def test_split_at_rank_equals_mean_split(spark):
+    from tailcat.operators.ranking import split_at_rank
+    rows = [(i, v) for i, v in enumerate([0, 0, 2, 4, 14, 9, 9])]
+    df = spark.createDataFrame(rows, "id long, v long")
+    ranked = global_row_number(df, [F.col("v").desc(), F.col("id")])
+    mean = sum(v for _, v in rows) / len(rows)
+    cut = sum(1 for _, v in rows if v >= mean)
+    got = {r.id: r.s for r in ranked.select("id", split_at_rank(F.col("rank"), F.lit(cut)).alias("s")).collect()}
+    assert got == {i: ("head" if v >= mean else "tail") for i, v in rows}
