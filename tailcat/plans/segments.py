@@ -302,3 +302,87 @@ def imputed_rating_by_segment(spark: SparkSession, data_dir: str, seed: int = 42
     stats = box_stats(side, ["segment"], "imputed_rating")
     return stats.select("segment", F.col("n").alias("titles"), "q1", "median", "q3",
                         "whisker_low", "whisker_high", "outliers")
+
+
+CONCENTRATION_CUTS = [("top_1pct", 0.01), ("top_10pct", 0.10)]
+
+
+def vote_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all votes the head and the top 1% and 10% of titles hold.
+
+    The top-k vote total needs no ranking: ties at the boundary share one vote
+    count, so it is the sum over a histogram of distinct vote counts (ordered
+    from the top) taken up to k titles. The histogram grows with the number of
+    distinct vote counts, not with titles.
+    """
+    rows = films(spark, data_dir).where(F.col("vote_count").isNotNull())
+    cut = mean_cut(rows, "vote_count")
+    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("vote_count").alias("v"),
+                      F.count_if(F.col("vote_count") >= cut).alias("head_n"),
+                      F.sum(F.when(F.col("vote_count") >= cut, F.col("vote_count"))).alias("head_v"))
+    t = totals.select(F.struct("n", "v", "head_n", "head_v").alias("t")).scalar()
+    hist = rows.groupBy("vote_count").agg(F.count(F.lit(1)).alias("_c"))
+    from_top = Window.orderBy(F.col("vote_count").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_cum", F.sum("_c").over(from_top))
+    before = F.col("_cum") - F.col("_c")
+    aggs = []
+    for name, share in CONCENTRATION_CUTS:
+        k = F.ceil(t.n * share)
+        taken = F.greatest(F.least(F.col("_cum"), k) - before, F.lit(0))
+        aggs += [F.first(k).alias(f"{name}_n"), F.sum(taken * F.col("vote_count")).alias(f"{name}_v")]
+    tops = hist.agg(*aggs)
+    groups = [("head", t.head_n, t.head_v)] + [(name, F.col(f"{name}_n"), F.col(f"{name}_v")) for name, _ in CONCENTRATION_CUTS]
+    out = tops.select(F.explode(F.array(*[
+        F.struct(F.lit(g).alias("group"), n.cast("bigint").alias("titles"), F.coalesce(v, F.lit(0)).cast("bigint").alias("votes"))
+        for g, n, v in groups])).alias("r")).select("r.*")
+    return out.select("group", "titles", "votes", (100.0 * F.col("titles") / t.n).alias("title_pct"),
+                      F.when(t.v > 0, F.col("votes") / t.v).alias("vote_share"))
+
+
+VOTE_CONCENTRATION_SQL = """
+WITH v AS (SELECT id, vote_count FROM films WHERE vote_count IS NOT NULL),
+t AS (SELECT count(*) AS n, sum(vote_count) AS total, avg(vote_count) AS m FROM v),
+r AS (SELECT vote_count, row_number() OVER (ORDER BY vote_count DESC, id) AS rk FROM v),
+g AS (
+  SELECT 'head' AS "group", count(*) AS titles, sum(vote_count) AS votes FROM v, t WHERE vote_count >= m UNION ALL
+  SELECT 'top_1pct', count(*), sum(vote_count) FROM r, t WHERE rk <= ceil(0.01 * n) UNION ALL
+  SELECT 'top_10pct', count(*), sum(vote_count) FROM r, t WHERE rk <= ceil(0.10 * n))
+SELECT "group", titles, coalesce(votes, 0)::BIGINT AS votes, 100.0 * titles / n AS title_pct,
+       CASE WHEN total > 0 THEN coalesce(votes, 0) / total END AS vote_share
+FROM g, t
+"""
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per (segment before, segment after) merging the latest scraped statistics.
+
+    Each catalog row is labelled at the inclusive cut of the catalog as it is,
+    and again at the cut of the refreshed catalog; rows without votes on either
+    side are left out. Shows how many titles the feed moved across the cut.
+    """
+    from tailcat.operators.feeds import latest_by_key
+    from tailcat.sources.tables import film_revisions
+
+    cat = films(spark, data_dir)
+    latest = latest_by_key(film_revisions(spark, data_dir), "film_id", ["scraped_at", "loaded_at", "revision_id"],
+                           ["vote_count"], prefix="_r_")
+    merged = cat.join(latest, cat["id"] == latest["film_id"], "left").select(
+        cat["vote_count"].alias("before"), F.coalesce(F.col("_r_vote_count"), cat["vote_count"]).alias("after"))
+    old_cut = mean_cut(merged, "before")
+    new_cut = mean_cut(merged, "after")
+    both = merged.where(F.col("before").isNotNull() & F.col("after").isNotNull())
+    labelled = both.select(segment_label(F.col("before"), old_cut).alias("from_segment"),
+                           segment_label(F.col("after"), new_cut).alias("to_segment"))
+    return labelled.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("titles"))
+
+
+SEGMENT_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM film_revisions),
+k AS (SELECT arg_max(revision_id, (scraped_at, loaded_at, revision_id)) AS revision_id FROM r GROUP BY film_id),
+l AS (SELECT r.film_id, r.vote_count AS vc FROM r JOIN k USING (revision_id)),
+m AS (SELECT f.vote_count AS before, coalesce(l.vc, f.vote_count) AS after FROM films f LEFT JOIN l ON f.id = l.film_id),
+c AS (SELECT avg(before) AS ob, avg(after) AS oa FROM m)
+SELECT CASE WHEN before >= ob THEN 'head' ELSE 'tail' END AS from_segment,
+       CASE WHEN after >= oa THEN 'head' ELSE 'tail' END AS to_segment, count(*) AS titles
+FROM m, c WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY ALL
+"""
