@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC timestamps, adaptive query
 # execution (runtime broadcast decisions, partition coalescing, skew-join
-# splitting) and no web UI.
+# splitting), streaming state kept in RocksDB on local disk rather than on the
+# JVM heap (the revision-id deduplication state grows with the feed), and no
+# web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

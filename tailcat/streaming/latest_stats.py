@@ -1,14 +1,19 @@
 """Keep each title's latest scraped statistics current while revisions stream in.
 
-The feed is a folder of Parquet files in load order. Redelivered copies are
-dropped by Spark's streaming deduplication on ``revision_id`` (its state lives
-in the checkpoint). Each micro-batch is reduced to one row per title (newest
-scrape by scraped_at, loaded_at, revision_id, and the count of new revisions)
-and merged into the previous version of the table: the newer scrape wins, so
-a late row never overwrites a newer one, and revision counts add up. Every
-batch writes a complete new version under its own batch id, so a batch rerun
-after a failure replaces its own output and a restart resumes from the last
-committed version.
+The feed is a folder of Parquet files in load order. The streaming query
+drops redelivered copies (``dropDuplicates`` on ``revision_id``) and keeps,
+per title, the newest scrape (greatest scraped_at, then loaded_at, then
+revision_id) and the number of distinct revisions, as a streaming aggregate in
+update mode. That state lives in Spark's state store, spread over the
+executors and saved in the checkpoint, so a late row never replaces a newer
+scrape and a restart neither loses nor double-counts anything.
+
+Each micro-batch emits only the titles it changed, with their complete
+current values, and writes them to a folder named after the batch id
+(overwriting it, so a rerun after a failure replaces its own output). The
+table keyed by film_id is the newest emitted row of every title; a snapshot
+folder can be written now and then so readers scan it plus the later batches
+instead of every batch since the start.
 """
 
 from __future__ import annotations
@@ -21,24 +26,15 @@ from tailcat.streaming.versioned_sink import batch_folder, committed_batches, wr
 
 ORDER = ["scraped_at", "loaded_at", "revision_id"]
 VALUES = ["vote_count", "vote_average", "popularity"]
-STATE_SCHEMA = ("film_id bigint, scraped_at timestamp, loaded_at timestamp, revision_id bigint, "
-                "vote_count bigint, vote_average double, popularity double, revisions bigint")
-
-
-def _merge(spark: SparkSession, batch: DataFrame, table_root: str, batch_id: int) -> None:
-    fresh = batch.groupBy("film_id").agg(
-        F.max(F.struct(*ORDER, *VALUES)).alias("_b"), F.count(F.lit(1)).alias("revisions"))
-    fresh = fresh.select("film_id", *[F.col(f"_b.{c}").alias(c) for c in ORDER + VALUES], "revisions")
-    earlier = [b for b in committed_batches(spark, table_root) if b < batch_id]
-    if earlier:
-        state = spark.read.parquet(batch_folder(table_root, earlier[-1]))
-    else:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    both = state.unionByName(fresh)
-    merged = both.groupBy("film_id").agg(
-        F.max(F.struct(*ORDER, *VALUES)).alias("_b"), F.sum("revisions").alias("revisions"))
-    merged = merged.select("film_id", *[F.col(f"_b.{c}").alias(c) for c in ORDER + VALUES], "revisions")
-    write_batch(merged, table_root, batch_id)
+COLUMNS = ["film_id", "revision_id", "scraped_at", "vote_count", "vote_average", "popularity", "revisions"]
+
+
+def latest_per_title(feed: DataFrame) -> DataFrame:
+    """Per title: newest scrape's values and the count of distinct revisions (batch or streaming)."""
+    distinct = feed.dropDuplicates(["revision_id"])
+    agg = distinct.groupBy("film_id").agg(F.max(F.struct(*ORDER, *VALUES)).alias("_b"),
+                                          F.count(F.lit(1)).alias("revisions"))
+    return agg.select("film_id", *[F.col(f"_b.{c}").alias(c) for c in ORDER + VALUES], "revisions")
 
 
 def run_latest_stats(spark: SparkSession, feed_dir: str, schema: StructType, table_root: str,
@@ -47,19 +43,55 @@ def run_latest_stats(spark: SparkSession, feed_dir: str, schema: StructType, tab
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.parquet(feed_dir).dropDuplicates(["revision_id"])
-    query = (feed.writeStream
-             .foreachBatch(lambda df, batch_id: _merge(df.sparkSession, df, table_root, batch_id))
+    updates = latest_per_title(reader.parquet(feed_dir))
+    query = (updates.writeStream.outputMode("update")
+             .foreachBatch(lambda df, batch_id: write_batch(df.withColumn("batch_id", F.lit(batch_id)),
+                                                            table_root, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
+def _snapshot_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/snapshot={batch_id:012d}"
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("film_id").agg(F.max(F.struct("batch_id", *[c for c in COLUMNS if c != "film_id"])).alias("_r"))
+    return best.select("film_id", *[F.col(f"_r.{c}").alias(c) for c in ["batch_id"] + COLUMNS[1:]])
+
+
+def _emitted_since_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
+    batches = committed_batches(spark, table_root)
+    snaps = committed_batches(spark, table_root, prefix="snapshot=")
+    base = snaps[-1] if snaps else -1
+    paths = [batch_folder(table_root, b) for b in batches if b > base]
+    keep = ["batch_id", *COLUMNS]
+    parts = [spark.read.parquet(*paths).select(*keep)] if paths else []
+    if snaps:
+        parts.append(spark.read.parquet(_snapshot_folder(table_root, base)).select(*keep))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def latest_stats_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current version of the table: one row per film_id."""
+    """The table keyed by film_id: every title's newest emitted row."""
+    rows = _emitted_since_snapshot(spark, table_root)
+    if rows is None:
+        return spark.createDataFrame([], "film_id bigint, revision_id bigint, scraped_at timestamp, vote_count bigint, "
+                                         "vote_average double, popularity double, revisions bigint")
+    return _newest(rows).select(*COLUMNS)
+
+
+def snapshot_latest_stats(spark: SparkSession, table_root: str) -> None:
+    """Write the current table as a snapshot so later reads skip the batches before it."""
+    rows = _emitted_since_snapshot(spark, table_root)
     batches = committed_batches(spark, table_root)
-    if not batches:
-        return spark.createDataFrame([], STATE_SCHEMA).drop("loaded_at")
-    return spark.read.parquet(batch_folder(table_root, batches[-1])).select(
-        "film_id", "revision_id", "scraped_at", "vote_count", "vote_average", "popularity", "revisions")
+    if rows is None or not batches:
+        return
+    _newest(rows).write.mode("overwrite").parquet(_snapshot_folder(table_root, batches[-1]))
