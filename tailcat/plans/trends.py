@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tailcat.functions import decade_of, exact_pieces, list_pieces, release_year
 from tailcat.functions.numbers import nan_to_null
-from tailcat.operators.ranking import rank_top, top_k, top_k_per_group
+from tailcat.operators.ranking import top_k, top_k_per_group
 from tailcat.operators.segments import mean_cut
 from tailcat.operators.stats import quantiles
 from tailcat.plans import _sql

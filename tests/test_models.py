@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 import random
 from collections import Counter
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tailcat.operators.features import seeded_split, standardize
