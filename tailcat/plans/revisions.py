@@ -192,7 +192,9 @@ def daily_scrape_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scrape day: revisions, distinct titles, delayed arrivals and the busiest title's share."""
     revs = _revisions(spark, data_dir)
     delayed = F.col("loaded_at") > F.col("scraped_at") + F.expr("INTERVAL 24 HOURS")
-    per_title = revs.groupBy(F.to_date("scraped_at").alias("day"), "film_id").agg(
+    # the UTC calendar day, whatever the session time zone
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86400).cast("int"))
+    per_title = revs.groupBy(utc_day.alias("day"), "film_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(delayed).alias("_late"))
     per_day = per_title.groupBy("day").agg(
         F.sum("_n").alias("revisions"), F.count(F.lit(1)).alias("titles"),
