@@ -8,6 +8,8 @@ aggregation (``max(struct(...))``, counts) rather than windows over a title.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tailcat.operators.segments import mean_cut
 from tailcat.session import table_path
 from tailcat.sources.tables import FILM_COLUMN_NAMES, film_revisions, films
 
+log = logging.getLogger(__name__)
+
 LATEST_ORDER = ["scraped_at", "loaded_at", "revision_id"]
 STATS = ["vote_count", "vote_average", "popularity"]
 
@@ -87,6 +91,9 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = table_path(spark, "catalog_refreshed")
     refreshed_catalog(spark, data_dir).write.mode("overwrite").parquet(path)
+    orphans = orphan_revisions(spark, data_dir).agg(F.count(F.lit(1)).alias("titles"),
+                                                    F.sum("revisions").alias("revisions")).first()
+    log.info("refresh: %s revisions of %s scraped titles match no catalog id", orphans.revisions or 0, orphans.titles)
     return spark.read.parquet(path)
 
 
