@@ -84,12 +84,13 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = table_path(spark, "catalog_cleaning_input")
     catalog.write.mode("overwrite").parquet(staged)
     catalog = spark.read.parquet(staged)
-    flags = adult_values(catalog).collect()
-    log.info("adult values before cleaning: %s", {r.adult: r.rows for r in flags})
+    flags = adult_values(catalog)
+    common = flags.orderBy(F.col("rows").desc(), F.col("adult").asc_nulls_first()).limit(50).collect()
+    log.info("adult values before cleaning (50 commonest): %s", {r.adult: r.rows for r in common})
     kept = catalog.where(F.lower(F.col("adult")) == "false")
     path = table_path(spark, "catalog_clean_csv")
     write_csv(kept, path)
     out = read_csv(spark, path, kept.schema)
-    removed = sum(r.rows for r in flags) - out.count()
-    log.info("cleaning removed %d of %d rows", removed, sum(r.rows for r in flags))
+    total = catalog.count()
+    log.info("cleaning removed %d of %d rows", total - out.count(), total)
     return out

@@ -172,3 +172,39 @@ def test_niche_countries_matches_pandas(spark, sf001, films_pd):
         assert math.isclose(r.q1, q1) and math.isclose(r.q3, q3)
         assert r.whisker_low == vals[vals >= lo].min() and r.whisker_high == vals[vals <= hi].max()
         assert r.outliers == ((vals < lo) | (vals > hi)).sum()
+
+
+def _weighted_quantile(values, weights, q):
+    order = np.argsort(values)
+    v, w = np.asarray(values, float)[order], np.asarray(weights, float)[order]
+    cum = np.cumsum(w) / w.sum()
+    return float(v[np.searchsorted(cum, q)])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_imputed_tail_spread_matches_expected_mixture(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    df = pd.read_parquet(os.path.join(folder, "films.parquet"))
+    df = df[df.vote_count.notna()]
+    m = df.vote_count.mean()
+    donors = df[(df.vote_count > 0) & df.vote_average.notna()].vote_average
+    tail = df[df.vote_count < m]
+    keep = tail[(tail.vote_count != 0) & tail.vote_average.notna()].vote_average
+    recipients = (tail.vote_count == 0).sum()
+    dist = donors.value_counts(normalize=True)
+    values = np.concatenate([keep.to_numpy(), dist.index.to_numpy()])
+    weights = np.concatenate([np.ones(len(keep)), recipients * dist.to_numpy()])
+    out = {r.segment: r for r in segments.imputed_rating_by_segment(spark, folder).collect()}
+    t = out["tail"]
+    assert t.titles == len(keep) + recipients
+    for got, q in [(t.q1, 0.25), (t.median, 0.5), (t.q3, 0.75)]:
+        assert abs(got - _weighted_quantile(values, weights, q)) <= 0.1 + 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_primary_country_on_each_table_copy(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    df = pd.read_parquet(os.path.join(folder, "films.parquet"))
+    got = sorted((r.id, r.first_country or "") for r in catalog.primary_country(spark, folder).collect())
+    want = sorted((i, _first_country(t) or "") for i, t in zip(df.id, df.production_countries))
+    assert got == want
