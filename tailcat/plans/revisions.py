@@ -32,7 +32,7 @@ def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per revision_id with its delivery count, written as a table."""
     out = dedup_by_key(film_revisions(spark, data_dir), "revision_id", "deliveries")
-    path = table_path(spark, "revisions_dedup")
+    path = table_path(spark, "revisions_dedup", data_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -89,7 +89,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     The refreshed table is a pure function of the catalog and the feed, so a
     rerun overwrites it with the same rows.
     """
-    path = table_path(spark, "catalog_refreshed")
+    path = table_path(spark, "catalog_refreshed", data_dir)
     refreshed_catalog(spark, data_dir).write.mode("overwrite").parquet(path)
     orphans = orphan_revisions(spark, data_dir).agg(F.count(F.lit(1)).alias("titles"),
                                                     F.sum("revisions").alias("revisions")).first()

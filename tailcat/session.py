@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -55,11 +56,15 @@ def durable_dir(spark: SparkSession) -> str:
     return path
 
 
-def table_path(spark: SparkSession, name: str, run_scoped: bool = False) -> str:
+def table_path(spark: SparkSession, name: str, source: str | None = None, run_scoped: bool = False) -> str:
     """Location of a table the package writes, inside the shared folder.
 
-    ``run_scoped`` gives a fresh sub-folder per call, for outputs that must not
-    collide with an earlier run (for example a streaming sink under test).
+    ``source`` (usually the input folder) gives every input its own sub-folder,
+    so results derived from different inputs never overwrite each other while a
+    rerun on the same input replaces its own table. ``run_scoped`` gives a
+    fresh sub-folder per call instead.
     """
     base = f"{durable_dir(spark)}/tables/{name}"
+    if source is not None:
+        base = f"{base}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
     return f"{base}/{uuid.uuid4().hex}" if run_scoped else base
