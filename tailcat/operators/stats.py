@@ -90,17 +90,17 @@ def histogram_bins(values: DataFrame, value: str) -> DataFrame:
     n = F.col("n").cast("double")
     rng = F.col("hi") - F.col("lo")
     fd = 2.0 * (F.col("_q")[1] - F.col("_q")[0]) * F.pow(n, -1.0 / 3.0)
-    sq = rng / F.sqrt(n)
-    st = rng / (F.log2(n) + 1.0)
+    sq = F.try_divide(rng, F.sqrt(n))
+    st = F.try_divide(rng, F.log2(n) + 1.0)
     width = F.when(fd == 0, st).otherwise(F.least(F.greatest(fd, sq / 2.0), st))
     s = s.select("n", "lo", "hi", rng.alias("range"), width.alias("width"))
-    bins = F.when(F.col("range") == 0, F.lit(1)).otherwise(F.ceil(F.col("range") / F.col("width"))).cast("int")
+    bins = F.when(F.col("range") == 0, F.lit(1)).otherwise(F.ceil(F.try_divide(F.col("range"), F.col("width")))).cast("int")
     return s.withColumn("bins", bins).where(F.col("n") > 0)
 
 
 def bin_index(v: Column, lo: Column, width: Column, bins: Column) -> Column:
     """Bin of ``v``: ``[lo + i w, lo + (i+1) w)``, the last bin also holding the maximum."""
-    raw = F.when(width > 0, F.floor((v - lo) / width)).otherwise(F.lit(0))
+    raw = F.when(width > 0, F.floor(F.try_divide(v - lo, width))).otherwise(F.lit(0))
     return F.least(F.greatest(raw, F.lit(0)), bins - 1).cast("int")
 
 

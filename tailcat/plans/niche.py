@@ -46,7 +46,7 @@ def niche_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     out = wide.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("language_group"), F.col(name).alias("titles")) for name in LANGUAGE_GROUPS
     ])).alias("r"), "_all").select("r.*", "_all")
-    pct = F.when(F.col("_all") > 0, 100.0 * F.col("titles") / F.col("_all"))
+    pct = F.when(F.col("_all") > 0, F.try_divide(100.0 * F.col("titles"), F.col("_all")))
     return out.select("language_group", "titles", pct.alias("pct"))
 
 

@@ -121,7 +121,7 @@ def current_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.count_if(F.col("vote_count") >= cut).alias("head_titles"),
                      F.count_if(~F.col("vote_count").eqNullSafe(F.col("_old"))).alias("changed_titles"))
     return out.select("titles", "mean_votes", "head_titles",
-                      (100.0 * F.col("head_titles") / F.col("titles")).alias("head_pct"), "changed_titles")
+                      F.try_divide(100.0 * F.col("head_titles"), F.col("titles")).alias("head_pct"), "changed_titles")
 
 
 CURRENT_HEAD_TAIL_SQL = """
@@ -224,7 +224,7 @@ def most_scraped_titles(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     per = revs.groupBy("film_id").agg(F.count(F.lit(1)).alias("revisions"))
     total = per.agg(F.sum("revisions")).scalar()
     top = top_k(per, k, [F.col("revisions").desc(), F.col("film_id").asc()])
-    return top.select("rank", "film_id", "revisions", (F.col("revisions") / total).alias("share"))
+    return top.select("rank", "film_id", "revisions", F.try_divide(F.col("revisions"), total).alias("share"))
 
 
 MOST_SCRAPED_TITLES_SQL = """

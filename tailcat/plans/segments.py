@@ -33,7 +33,7 @@ def head_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = mean_cut(rows, "vote_count")
     out = rows.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("vote_count")).alias("mean_votes"),
                    F.count_if(F.col("vote_count") >= cut).alias("head_titles"))
-    head_pct = 100.0 * F.col("head_titles") / F.col("titles")
+    head_pct = F.try_divide(100.0 * F.col("head_titles"), F.col("titles"))
     return out.select("titles", "mean_votes", "head_titles", head_pct.alias("head_pct"),
                       (100.0 - head_pct).alias("tail_pct"))
 
@@ -94,7 +94,7 @@ def rated_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count_if(F.col("vote_count") >= cut).alias("head_titles"))
     return out.select("titles", "mean_votes", "head_titles",
                       (F.col("titles") - F.col("head_titles")).alias("tail_titles"),
-                      (100.0 * F.col("head_titles") / F.col("titles")).alias("head_pct"))
+                      F.try_divide(100.0 * F.col("head_titles"), F.col("titles")).alias("head_pct"))
 
 
 RATED_HEAD_TAIL_SQL = """
@@ -146,7 +146,7 @@ def segment_composition(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(s).alias("segment"), F.lit(c).alias("category"),
                  F.col(f"{s}_{c}").alias("n"), F.col(f"{s}_total").alias("_total"))
         for s in (HEAD, TAIL) for c in ("total", "zero_votes", "rated_over_7")])).alias("r")).select("r.*")
-    pct = F.when((F.col("category") != "total") & (F.col("_total") > 0), 100.0 * F.col("n") / F.col("_total"))
+    pct = F.when((F.col("category") != "total") & (F.col("_total") > 0), F.try_divide(100.0 * F.col("n"), F.col("_total")))
     long = long.withColumn("pct", pct)
     label = F.when(F.col("category") == "total", quantity_label("n", total="_total")).otherwise(
         quantity_label("n", pct="pct", total="_total"))
@@ -335,8 +335,8 @@ def vote_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     out = tops.select(F.explode(F.array(*[
         F.struct(F.lit(g).alias("group"), n.cast("bigint").alias("titles"), F.coalesce(v, F.lit(0)).cast("bigint").alias("votes"))
         for g, n, v in groups])).alias("r")).select("r.*")
-    return out.select("group", "titles", "votes", (100.0 * F.col("titles") / t.n).alias("title_pct"),
-                      F.when(t.v > 0, F.col("votes") / t.v).alias("vote_share"))
+    return out.select("group", "titles", "votes", F.try_divide(100.0 * F.col("titles"), t.n).alias("title_pct"),
+                      F.when(t.v > 0, F.try_divide(F.col("votes"), t.v)).alias("vote_share"))
 
 
 VOTE_CONCENTRATION_SQL = """

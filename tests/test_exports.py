@@ -151,3 +151,12 @@ def test_normalize_and_resolve_columns(spark):
     assert resolve_column(df, "votes", "vote") == "vote_count"
     with pytest.raises(ValueError):
         normalize_columns(spark.createDataFrame([(1, 2)], "`A` long, `a ` long"))
+
+
+def test_strict_ingest_refuses_over_long_records_and_loads_clean_exports(spark):
+    import pytest
+    with pytest.raises(ValueError, match="b_export.csv"):
+        jobs.strict_ingest(spark, _lines_dir(spark))
+    rows = [("c_export.csv", i + 1, line) for i, line in enumerate(FILE_B)]
+    clean = write_tables(spark, catalog_lines=(rows, "file_name string, line_no bigint, line string"))
+    assert [r.id for r in jobs.strict_ingest(spark, clean).collect()] == [9]
