@@ -15,7 +15,7 @@ from tailcat.operators.segments import segment_label, with_segment
 from tailcat.operators.stats import box_stats, describe_long, gaussian_kde_grid, histogram_bins, quantiles
 
 
-def test_segment_rules_on_the_reference_example(spark):
+def test_segment_rules_on_a_small_example(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([0, 0, 2, 4, 14, None])], "id int, v long")
     inc = {r.id: r.segment for r in with_segment(df, "v", "inclusive").collect()}
     strict = {r.id: r.segment for r in with_segment(df, "v", "strict").collect()}
