@@ -43,7 +43,7 @@ def latest_by_key(df: DataFrame, entity: str, order: Sequence[str], values: Sequ
 
 
 def late_rows(df: DataFrame, entity: str, event_time: str, arrival_time: str,
-              bucket_seconds: int = 3600) -> DataFrame:
+              bucket_seconds: int = 600) -> DataFrame:
     """Rows for which another row of the same entity has a later ``event_time``
     and an earlier ``arrival_time``.
 
@@ -54,6 +54,10 @@ def late_rows(df: DataFrame, entity: str, event_time: str, arrival_time: str,
     maximum event time and a window over those small per-bucket rows gives the
     maximum of all earlier buckets; a second window, partitioned by (entity,
     bucket), covers the rows that arrived earlier in the same bucket.
+
+    ``bucket_seconds`` trades the two windows against each other: the
+    per-bucket window holds one row per bucket of an entity's arrival span,
+    the row window one entity's arrivals within one bucket.
     """
     arrival = F.unix_micros(F.col(arrival_time))
     rows = df.withColumn("_arr", arrival).withColumn("_bucket", F.floor(arrival / (bucket_seconds * 1_000_000)))
