@@ -13,7 +13,7 @@ from tailcat.sources.csv_files import read_csv, write_csv
 from tailcat.sources.exports import export_records, file_checks, file_headers, record_starts
 from helpers import write_tables
 
-HEADER = ("﻿ ID,Title,VOTE_AVERAGE,vote_count,popularity,runtime,budget,revenue,release_date,adult,"
+HEADER = ("\ufeff ID,Title,VOTE_AVERAGE,vote_count,popularity,runtime,budget,revenue,release_date,adult,"
           "original_language,genres,production_countries,production_companies,keywords")
 # Made-up export lines: quoted fields with commas, doubled quotes and line breaks,
 # an over-long record, a short one, a blank line and a free-text line.

@@ -76,7 +76,7 @@ def test_catalog_ingest_takes_each_file_once_across_restarts(spark, scratch_dir)
     os.makedirs(watch)
     # made-up export files; one record spans two lines, one has a surplus field
     a = [HEADER, '1,"Two\nlines",5.0,3,1.0,90,0,0,2020-01-01,False,en,Drama,France,S,k', "2,Short,1.0"]
-    b = ["﻿" + HEADER.upper(), "3,Three,6.0,4,2.0,80,0,0,2021-02-03,false,fr,Comedy,Brazil,T,k,extra",
+    b = ["\ufeff" + HEADER.upper(), "3,Three,6.0,4,2.0,80,0,0,2021-02-03,false,fr,Comedy,Brazil,T,k,extra",
          "4,Four,7.0,5,3.0,70,0,0,2022-03-04,FALSE,pt,War,Chile,U,k"]
     _write(watch, "a.csv", a)
     _write(watch, "notes.txt", ["not an export"])
