@@ -30,6 +30,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run an analysis."""
     parser = argparse.ArgumentParser(prog="tailcat", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the analyses")

@@ -11,6 +11,7 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def release_date(text) -> Column:
+    """Date of ``yyyy-M-d`` text when it is a real calendar day, else null."""
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
@@ -21,5 +22,6 @@ def release_year(text) -> Column:
 
 
 def decade_of(year) -> Column:
+    """First year of the decade: ``year - year mod 10``."""
     year = F.col(year) if isinstance(year, str) else year
     return (year - F.pmod(year, F.lit(10))).cast("int")

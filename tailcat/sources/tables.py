@@ -37,16 +37,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog: one row per listing; ids may repeat."""
     return read_table(spark, data_dir, "films")
 
 
 def film_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-scraped title statistics in load order; redelivered copies share a revision_id."""
     return read_table(spark, data_dir, "film_revisions")
 
 
 def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV export files, one row per physical line (file_name, line_no, line)."""
     return read_table(spark, data_dir, "catalog_lines")
 
 
 def stop_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases left out of keyword counts, by list (base, brazil, usa)."""
     return read_table(spark, data_dir, "stop_phrases")
