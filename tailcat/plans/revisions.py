@@ -234,3 +234,23 @@ SELECT CAST(row_number() OVER (ORDER BY revisions DESC, film_id) AS INTEGER) AS
        revisions / (SELECT count(*) FROM r) AS share
 FROM p ORDER BY revisions DESC, film_id LIMIT 10
 """
+
+
+def rating_drift_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each title's rating moved between its first and last rated scrape (two or more)."""
+    revs = _revisions(spark, data_dir).where(F.col("vote_average").isNotNull())
+    key = F.struct("scraped_at", "revision_id", "vote_average")
+    per = revs.groupBy("film_id").agg(F.min(key).alias("_f"), F.max(key).alias("_l"), F.count(F.lit(1)).alias("scrapes"))
+    per = per.where(F.col("scrapes") >= 2)
+    return per.select("film_id", F.col("_f.vote_average").alias("first_rating"),
+                      F.col("_l.vote_average").alias("last_rating"),
+                      (F.col("_l.vote_average") - F.col("_f.vote_average")).alias("drift"), "scrapes")
+
+
+RATING_DRIFT_BY_TITLE_SQL = """
+WITH r AS (SELECT DISTINCT revision_id, film_id, scraped_at, vote_average FROM film_revisions WHERE vote_average IS NOT NULL),
+g AS (SELECT film_id, arg_min(vote_average, (scraped_at, revision_id)) AS first_rating,
+             arg_max(vote_average, (scraped_at, revision_id)) AS last_rating, count(*) AS scrapes
+      FROM r GROUP BY film_id HAVING count(*) >= 2)
+SELECT film_id, first_rating, last_rating, last_rating - first_rating AS drift, scrapes FROM g
+"""
