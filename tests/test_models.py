@@ -114,3 +114,12 @@ def test_regression_metrics(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (3.0, 3.0)], "actual double, predicted double")
     r = regression_metrics(df).first()
     assert r.rows == 3 and math.isclose(r.r2, 1 - 1 / 2) and math.isclose(r.rmse, math.sqrt(1 / 3))
+
+
+def test_indicator_substring_versus_exact(spark):
+    from tailcat.operators.features import indicator
+    df = spark.createDataFrame([("Studio 12, Big Pictures",), (None,)], "c string")
+    sub = [r.x for r in df.select(indicator(F.col("c"), "Studio 1").alias("x")).collect()]
+    exact = [r.x for r in df.select(indicator(F.col("c"), "Studio 1", "exact").alias("x")).collect()]
+    nan = [r.x for r in df.select(indicator(F.col("c"), "an").alias("x")).collect()]
+    assert sub == [1.0, 0.0] and exact == [0.0, 0.0] and nan == [0.0, 1.0]
