@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tailcat.functions import decade_of, exact_pieces, first_country, list_pieces, quantity_label, release_year
 from tailcat.functions.numbers import nan_to_null
+from tailcat.operators.feeds import latest_by_key
 from tailcat.operators.impute import impute_from_donors
 from tailcat.operators.ranking import global_row_number, top_k, top_k_per_group
 from tailcat.operators.segments import HEAD, TAIL, mean_cut, segment_label, with_segment
 from tailcat.operators.stats import box_stats
 from tailcat.session import table_path
-from tailcat.sources.tables import films
+from tailcat.sources.tables import film_revisions, films
 
 
 
@@ -360,9 +361,6 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     and again at the cut of the refreshed catalog; rows without votes on either
     side are left out. Shows how many titles the feed moved across the cut.
     """
-    from tailcat.operators.feeds import latest_by_key
-    from tailcat.sources.tables import film_revisions
-
     cat = films(spark, data_dir)
     latest = latest_by_key(film_revisions(spark, data_dir), "film_id", ["scraped_at", "loaded_at", "revision_id"],
                            ["vote_count"], prefix="_r_")
