@@ -76,6 +76,16 @@ def rolling(hashes: np.ndarray, width: int, base: np.uint64 = BASE) -> np.ndarra
         power, size = times(power, power), size * 2
 
 
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every run of ``width`` values."""
+    least, size = values, 1
+    while size * 2 <= width:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    count = len(values) - width + 1
+    return np.minimum(least[:count], least[width - size:width - size + count])
+
+
 def documents_in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[np.ndarray, list]]:
     """Regroup Arrow batches of (id, text) into blocks of about ``block_bytes`` of text.
 

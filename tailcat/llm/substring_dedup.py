@@ -3,8 +3,10 @@
 Every window of ``window`` consecutive words gets a Rabin-Karp hash. A first
 Spark stage hashes documents in blocks and settles repeats inside a block on the
 spot, so a passage that fills a third of the corpus still sends one row per
-block and window. A second stage groups the remaining windows by hash range,
-finds the earliest occurrence of each and reports the others. Per document the
+block and window. A second stage groups the remaining windows, finds the earliest
+occurrence of each and reports the others. Windows are dealt to groups by the
+smallest hash of the half-windows inside them: equal windows meet, and neighbouring
+windows mostly stay together, which keeps the rows few and small. Per document the
 repeated windows then merge into maximal removal intervals.
 """
 
@@ -17,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailcat.llm._text import NO_ID, SECOND_BASE, cut_binary, documents_in_blocks, hash_words, mix, rolling
+from tailcat.llm._text import NO_ID, SECOND_BASE, cut_binary, documents_in_blocks, hash_words, mix, rolling, sliding_least
 from tailcat.sources.tables import read_table
 
 # Text hashed at once in a task, and text whose windows one group of the second stage receives.
-BLOCK_BYTES = 12_000_000
-GROUP_BYTES = 24_000_000
+BLOCK_BYTES = 6_000_000
+GROUP_BYTES = 12_000_000
 
 _WINDOWS = "bucket int, doc_ids binary, runs binary, starts binary, hashes binary"
-_REPEATS = "doc_key bigint, starts binary"
+_REPEATS = "home bigint, doc_ids binary, starts binary"
 _RESULT = "doc_key bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept_text string"
+_RESULT_COLUMNS = ["doc_key", "n_words", "n_removed", "spans", "kept_text"]
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,6 +38,14 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.concatenate([first, [len(keys)]]))
 
 
+def _steps(starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Distances between successive starts (mostly 1, so they compress well), afresh from each row's first."""
+    starts = starts.astype(np.uint32 if len(starts) and starts.max() > 65535 else np.uint16)
+    steps = np.diff(starts, prepend=starts.dtype.type(0))
+    steps[first] = starts[first]
+    return steps
+
+
 def _window_rows(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
     """One row per bucket with its windows, document ids run-length encoded."""
     first, length = _runs(bucket)
@@ -45,7 +56,7 @@ def _window_rows(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes
         pa.array(bucket[first].astype(np.int32)),
         cut_binary(ids[run_first], run_ends),
         cut_binary(run_length.astype(np.uint32), run_ends),
-        cut_binary(starts.astype(np.uint32 if len(starts) and starts.max() > 65535 else np.uint16), ends),
+        cut_binary(_steps(starts, first), ends),
         cut_binary(hashes, ends) if hashes is not None else pa.array([None] * len(ends), pa.binary()),
     ], names=["bucket", "doc_ids", "runs", "starts", "hashes"])
 
@@ -64,7 +75,9 @@ def _hash_windows(window: int, buckets: int):
             inside = np.flatnonzero(position + window <= np.repeat(lengths, lengths))
             doc, start = np.repeat(ids[order], lengths)[inside], position[inside]
             value = mix(rolling(hashes, window)[inside])
-            bucket = (mix(rolling(hashes, window, SECOND_BASE)[inside]) % np.uint64(buckets)).astype(np.int64)
+            half = (window + 1) // 2
+            anchor = sliding_least(mix(rolling(hashes, half, SECOND_BASE)), window - half + 1)[inside]
+            bucket = (mix(anchor) % np.uint64(buckets)).astype(np.int64)
             # Windows stand in (document, start) order, so the first of equal hashes is the earliest.
             by_value = np.argsort(value, kind="stable")
             head, size = _runs(value[by_value])
@@ -75,20 +88,20 @@ def _hash_windows(window: int, buckets: int):
             new = new[np.argsort(bucket[new], kind="stable")]
             yield _window_rows(bucket[new], doc[new], start[new], value[new])
             if later.any():
-                home = np.abs(doc[later]) % buckets
+                home = doc[later] % buckets
                 by_home = np.argsort(home, kind="stable")
                 yield _window_rows(home[by_home], doc[later][by_home], start[later][by_home], None)
     return run
 
 
 def _later_windows(table: pa.Table) -> pa.Table:
-    """Of one hash range: per document the starts of windows that occur earlier elsewhere."""
+    """Of one group: the windows that occur earlier elsewhere, in one row for each group of documents."""
     parts: dict[bool, list] = {True: [], False: []}
     for row in table.select(["doc_ids", "runs", "starts", "hashes"]).to_pylist():
         runs = np.frombuffer(row["runs"], np.uint32)
         ids = np.repeat(np.frombuffer(row["doc_ids"], np.int64), runs)
         kind = np.uint32 if len(row["starts"]) == 4 * len(ids) else np.uint16
-        starts = np.frombuffer(row["starts"], kind).astype(np.uint32)
+        starts = np.cumsum(np.frombuffer(row["starts"], kind), dtype=kind).astype(np.uint32)
         fresh = row["hashes"] is not None
         parts[fresh].append((ids, starts, np.frombuffer(row["hashes"], np.uint64)) if fresh else (ids, starts))
     found_ids, found_starts = [x[0] for x in parts[False]], [x[1] for x in parts[False]]
@@ -108,44 +121,43 @@ def _later_windows(table: pa.Table) -> pa.Table:
         found_starts.append(starts[later])
     ids = np.concatenate(found_ids) if found_ids else np.zeros(0, np.int64)
     starts = np.concatenate(found_starts) if found_starts else np.zeros(0, np.uint32)
-    order = np.argsort(ids, kind="stable")
-    ids, starts = ids[order], starts[order]
-    head, size = _runs(ids)
-    return pa.table({"doc_key": pa.array(ids[head], pa.int64()), "starts": cut_binary(starts, head + size)})
+    home = ids % table["buckets"][0].as_py()
+    order = np.lexsort((ids, home))
+    first, length = _runs(home[order])
+    return pa.table({"home": pa.array(home[order][first], pa.int64()), "doc_ids": cut_binary(ids[order], first + length),
+                     "starts": cut_binary(starts[order], first + length)})
+
+
+def _spans(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
+    """Merge windows that touch or overlap into maximal intervals."""
+    starts = np.unique(starts).astype(np.int64)
+    new = np.concatenate([[True], starts[1:] > starts[:-1] + window])
+    return list(zip(starts[new].tolist(), (starts[np.concatenate([new[1:], [True]])] + window).tolist()))
 
 
 def _cut(window: int):
-    """Merge a document's repeated windows into intervals and cut them out of its words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            keys = batch.column(0).to_pylist()
-            texts = batch.column(1).cast(pa.binary())
-            for i, key in enumerate(keys):
-                words = (texts[i].as_py() or b"").split()
-                found = batch.column(2)[i].as_py()
-                spans, kept, removed = [], words, 0
-                if found:
-                    start = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in found])).astype(np.int64)
-                    start = start[start + window <= len(words)]
-                    if len(start):
-                        new = np.concatenate([[True], start[1:] > start[:-1] + window])
-                        opens = start[new]
-                        closes = start[np.concatenate([new[1:], [True]])] + window
-                        spans = [{"start": a, "end": b} for a, b in zip(opens.tolist(), closes.tolist())]
-                        removed = int((closes - opens).sum())
-                        edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(words)]
-                        kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
-                rows.append({"doc_key": key, "n_words": len(words), "n_removed": removed, "spans": spans,
-                             "kept_text": b" ".join(kept)})
-            span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r["doc_key"] for r in rows], pa.int64()),
-                pa.array([r["n_words"] for r in rows], pa.int64()),
-                pa.array([r["n_removed"] for r in rows], pa.int64()),
-                pa.array([r["spans"] for r in rows], pa.list_(span)),
-                pa.array([r["kept_text"] for r in rows], pa.binary()).cast(pa.string()),
-            ], names=["doc_key", "n_words", "n_removed", "spans", "kept_text"])
+    """Cut the repeated windows found for a group of documents out of their words."""
+    def run(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(repeats["doc_ids"].to_pylist()), np.int64)
+        starts = np.frombuffer(b"".join(repeats["starts"].to_pylist()), np.uint32)
+        order = np.argsort(ids, kind="stable")
+        first, length = _runs(ids[order])
+        found = {int(ids[order[f]]): starts[order[f:f + n]] for f, n in zip(first, length)}
+        out: dict[str, list] = {name: [] for name in _RESULT_COLUMNS}
+        for key, text in zip(docs["doc_key"].to_pylist(), docs["text"]):
+            words = (text.as_py() or "").encode().split()
+            own = found.get(key, starts[:0])
+            own = own[own + window <= len(words)]
+            spans = _spans(own, window) if len(own) else []
+            edges = [0, *(x for s in spans for x in s), len(words)]
+            kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]] if spans else words
+            for name, value in zip(_RESULT_COLUMNS, (key, len(words), len(words) - len(kept),
+                                                     [{"start": a, "end": b} for a, b in spans], b" ".join(kept))):
+                out[name].append(value)
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), span, pa.binary())
+        table = pa.table({name: pa.array(out[name], kind) for name, kind in zip(_RESULT_COLUMNS, kinds)})
+        return table.set_column(4, "kept_text", table["kept_text"].cast(pa.string()))
     return run
 
 
@@ -167,12 +179,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
     keyed = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc_key"),
                         F.col(text_col).alias("text"))
     total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, -(-total // GROUP_BYTES))
-    windows = keyed.mapInArrow(_hash_windows(window, buckets), _WINDOWS)
+    buckets = max(8, -(-total // GROUP_BYTES)) | 1
+    windows = keyed.mapInArrow(_hash_windows(window, buckets), _WINDOWS).withColumn("buckets", F.lit(buckets))
     repeats = windows.groupBy("bucket").applyInArrow(_later_windows, _REPEATS)
-    found = repeats.groupBy("doc_key").agg(F.collect_list("starts").alias("found"))
-    joined = keyed.join(found, "doc_key", "left").select("doc_key", "text", "found")
-    return joined.mapInArrow(_cut(window), _RESULT).select(
+    homed = keyed.withColumn("home", F.pmod("doc_key", F.lit(buckets)))
+    cut = homed.groupBy("home").cogroup(repeats.groupBy("home")).applyInArrow(_cut(window), _RESULT)
+    return cut.select(
         F.when(F.col("doc_key") != NO_ID, F.col("doc_key")).alias(id_col), "n_words", "n_removed", "spans", "kept_text")
 
 
