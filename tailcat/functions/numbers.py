@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,12 +31,14 @@ def plain_decimal(text) -> Column:
 
 
 def parse_double(text) -> Column:
-    """Text to double; anything that is not a finite number gives null."""
-    d = F.trim(_col(text)).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != float("inf")), d)
+    """Decimal text, with or without an exponent, to double; anything else gives null."""
+    t = F.trim(_col(text))
+    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(d) != float("inf"), d)
 
 
 def parse_long(text) -> Column:
-    """Text to bigint, accepting integral decimals such as ``31.0``."""
-    d = parse_double(text)
+    """Decimal text to bigint without loss of digits, accepting integral decimals such as ``31.0``."""
+    t = F.trim(_col(text))
+    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))

@@ -30,12 +30,13 @@ def describe_long(df: DataFrame, measures: Sequence[str], group: Sequence[str] =
                   approx: bool = False) -> DataFrame:
     """One row per (group, measure): n, mean, std (sample), min, q25, q50, q75, max.
 
-    Values are cast to double; null and NaN are skipped.
+    Values are cast to double; null and NaN are skipped, and a measure without any
+    value has a row with ``n`` = 0.
     """
     long = df.select(*group, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
     ])).alias("_m")).select(*group, "_m.measure", "_m.value")
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    long = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     q = quantiles(F.col("value"), QUARTILES, approx)
     stats = long.groupBy(*group, "measure").agg(
         F.count("value").alias("n"),
@@ -56,21 +57,22 @@ def box_stats(df: DataFrame, group: Sequence[str], value: str, whis: float = 1.5
     """Per group: n, q1, median, q3, whiskers and outlier count of ``value``.
 
     Whiskers are the most extreme values within ``whis * IQR`` of the box;
-    outliers are the values beyond. Two passes: the quartiles per group, then
-    one aggregate over the rows joined to their group's fences (the fence table
-    has one row per group; adaptive execution broadcasts it when small).
+    outliers are the values beyond. The rows are first reduced to one per group and
+    distinct value with its count; only that table is joined to the groups' fences.
     """
     v = F.col(value)
-    rows = df.where(v.isNotNull() & ~F.isnan(v))
-    quart = rows.groupBy(*group).agg(F.count(v).alias("n"), quantiles(v, QUARTILES).alias("_q"))
+    counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    probs = F.array(*[F.lit(p) for p in QUARTILES])
+    quart = counts.groupBy(*group).agg(F.sum("_c").alias("n"), F.percentile(v, probs, F.col("_c")).alias("_q"))
     quart = quart.select(*group, "n",
                          F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*group, (F.col("q1") - whis * iqr).alias("_lo"), (F.col("q3") + whis * iqr).alias("_hi"))
-    tails = (rows.join(fences, list(group)).groupBy(*group).agg(
+    beyond = (v < F.col("_lo")) | (v > F.col("_hi"))
+    tails = (counts.join(fences, list(group)).groupBy(*group).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
+        F.sum(F.when(beyond, F.col("_c")).otherwise(0)).alias("outliers"),
     ))
     return quart.join(tails, list(group), "left")
 

@@ -1,7 +1,7 @@
 """Approximate statistics, cheap enough for the full catalog.
 
 ``percentile_approx`` keeps a bounded-size quantile summary per group (relative
-rank error ``1 / accuracy``) and ``approx_count_distinct`` a HyperLogLog++
+rank error ``1 / accuracy``) and ``hll_sketch_agg`` a HyperLogLog
 sketch; both merge map-side, so a group holding a third of all rows costs no
 more memory than a small one.
 """
@@ -27,28 +27,20 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                       *[F.col("_q")[i].cast("bigint").alias(name) for i, (name, _) in enumerate(QUANTILES)])
 
 
-def approx_distinct_keywords_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                                     exact_below: int = 1000) -> DataFrame:
+def approx_distinct_keywords_by_year(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Approximate number of distinct lower-cased keyword phrases per release year.
 
-    A HyperLogLog++ sketch per year gives the count; years whose estimate is
-    below ``exact_below`` are counted exactly instead (few phrases, so the
-    exact count is cheap), where a sketch's off-by-one would be a large
-    relative error.
+    One sketch of ``2**precision`` registers per year counts small and large years
+    alike; its standard error is 0.8 % at the default precision.
     """
     rows = films(spark, data_dir).select(release_year("release_date").alias("year"), "keywords")
     rows = rows.where(F.col("year").isNotNull())
     titles = rows.groupBy("year").agg(F.count(F.lit(1)).alias("titles"))
     phrases = rows.select("year", F.explode(list_pieces("keywords")).alias("phrase"))
-    phrases = phrases.withColumn("phrase", F.lower("phrase"))
-    sketched = phrases.groupBy("year").agg(F.approx_count_distinct("phrase", rsd).alias("_approx"))
-    small = sketched.where(F.col("_approx") < exact_below).select("year")
-    # one row per calendar year at most (four-digit years): a bounded side
-    exact = (phrases.join(F.broadcast(small), "year", "left_semi")
-             .groupBy("year").agg(F.count_distinct("phrase").alias("_exact")))
-    out = titles.join(sketched, "year", "left").join(exact, "year", "left")
-    distinct = F.coalesce(F.col("_exact"), F.col("_approx"), F.lit(0)).cast("bigint")
-    return out.select("year", "titles", distinct.alias("distinct_phrases"))
+    sketched = phrases.groupBy("year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.lower("phrase"), precision)).alias("distinct"))
+    return titles.join(sketched, "year", "left").select(
+        "year", "titles", F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct_phrases"))
 
 
 def approx_country_medians(spark: SparkSession, data_dir: str, min_listings: int = 20,

@@ -29,7 +29,7 @@ def parsed_catalog(lines: DataFrame) -> DataFrame:
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every ``*.csv`` export into one typed catalog table and write it."""
-    path = table_path(spark, "catalog_ingested", data_dir)
+    path = table_path(spark, "catalog_ingested", run_scoped=True)
     parsed_catalog(catalog_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -38,7 +38,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records with more fields than their header, written to a quarantine table."""
     lines = catalog_lines(spark, data_dir)
     rejects = over_long(with_headers(export_records(lines), file_headers(lines)))
-    path = table_path(spark, "catalog_quarantine", data_dir)
+    path = table_path(spark, "catalog_quarantine", run_scoped=True)
     rejects.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     log.info("quarantined %d over-long export records", out.count())
@@ -81,12 +81,12 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     rows are the round-tripped file) and logs how many rows were removed.
     """
     catalog = parsed_catalog(catalog_lines(spark, data_dir))
-    staged = table_path(spark, "catalog_cleaning_input", data_dir)
+    staged = table_path(spark, "catalog_cleaning_input", run_scoped=True)
     catalog.write.mode("overwrite").parquet(staged)
     catalog = spark.read.parquet(staged)
-    flags = adult_values(catalog)
-    common = flags.orderBy(F.col("rows").desc(), F.col("adult").asc_nulls_first()).limit(50).collect()
-    log.info("adult values before cleaning (50 commonest): %s", {r.adult: r.rows for r in common})
+    flags_path = table_path(spark, "adult_values", run_scoped=True)
+    adult_values(catalog).write.parquet(flags_path)
+    log.info("rows per adult value before cleaning: %s", flags_path)
     kept = catalog.where(F.lower(F.col("adult")) == "false")
     path = table_path(spark, "catalog_clean_csv", data_dir)
     write_csv(kept, path)

@@ -32,7 +32,7 @@ def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per revision_id with its delivery count, written as a table."""
     out = dedup_by_key(film_revisions(spark, data_dir), "revision_id", "deliveries")
-    path = table_path(spark, "revisions_dedup", data_dir)
+    path = table_path(spark, "revisions_dedup", run_scoped=True)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -89,7 +89,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     The refreshed table is a pure function of the catalog and the feed, so a
     rerun overwrites it with the same rows.
     """
-    path = table_path(spark, "catalog_refreshed", data_dir)
+    path = table_path(spark, "catalog_refreshed", run_scoped=True)
     refreshed_catalog(spark, data_dir).write.mode("overwrite").parquet(path)
     orphans = orphan_revisions(spark, data_dir).agg(F.count(F.lit(1)).alias("titles"),
                                                     F.sum("revisions").alias("revisions")).first()
@@ -238,7 +238,7 @@ FROM p ORDER BY revisions DESC, film_id LIMIT 10
 
 def rating_drift_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each title's rating moved between its first and last rated scrape (two or more)."""
-    revs = _revisions(spark, data_dir).where(F.col("vote_average").isNotNull())
+    revs = _revisions(spark, data_dir).where(F.col("vote_average") > 0)  # 0 means unrated
     key = F.struct("scraped_at", "revision_id", "vote_average")
     per = revs.groupBy("film_id").agg(F.min(key).alias("_f"), F.max(key).alias("_l"), F.count(F.lit(1)).alias("scrapes"))
     per = per.where(F.col("scrapes") >= 2)
@@ -248,7 +248,7 @@ def rating_drift_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_DRIFT_BY_TITLE_SQL = """
-WITH r AS (SELECT DISTINCT revision_id, film_id, scraped_at, vote_average FROM film_revisions WHERE vote_average IS NOT NULL),
+WITH r AS (SELECT DISTINCT revision_id, film_id, scraped_at, vote_average FROM film_revisions WHERE vote_average > 0),
 g AS (SELECT film_id, arg_min(vote_average, (scraped_at, revision_id)) AS first_rating,
              arg_max(vote_average, (scraped_at, revision_id)) AS last_rating, count(*) AS scrapes
       FROM r GROUP BY film_id HAVING count(*) >= 2)

@@ -297,7 +297,7 @@ def imputed_rating_by_segment(spark: SparkSession, data_dir: str, seed: int = 42
     donors = rows.where((F.col("vote_count") > 0) & F.col("vote_average").isNotNull())
     imputed = impute_from_donors(rows, donors, "vote_average", F.col("vote_count") == 0, seed, "imputed_rating")
     imputed = with_segment(imputed, "vote_count", "inclusive")
-    path = table_path(spark, "imputed_ratings", data_dir)
+    path = table_path(spark, "imputed_ratings", run_scoped=True)
     imputed.write.mode("overwrite").parquet(path)
     side = spark.read.parquet(path)
     stats = box_stats(side, ["segment"], "imputed_rating")
