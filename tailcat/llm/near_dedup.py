@@ -28,6 +28,7 @@ from tailcat.llm._text import BASE, NO_ID, binary_texts, documents_in_blocks, ha
 from tailcat.llm.components import connected_components
 from tailcat.sources.tables import read_table
 
+# At most 64 bands: a band key ends with the band's number.
 BANDS, BAND_ROWS = 40, 6
 REGISTERS = BANDS * BAND_ROWS
 # Spacing of the register values, and the rate of the draws (registers start at 20 times the mean).
@@ -137,6 +138,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = np.full(len(ids), band + 1, dtype=np.uint64)
             for column in part.T:
                 key = mix(key * BASE + column)
+            key = key & ~np.uint64(63) | np.uint64(band)
             place = mix(ids.astype(np.uint64) + times(band, BASE)) >> np.uint64(33)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(place.astype(np.int32)),
                                               pa.array(ids)], names=["band_key", "place", "doc_key"])
@@ -195,8 +197,12 @@ def _sets(width: int):
 
 
 def _strangers(least: float):
-    """Within one band key: pairs from different components whose estimate allows a link."""
+    """Within one band key: pairs from different components whose estimate allows a link.
+
+    A pair that shares several bands is reported by the first of them only.
+    """
     def run(table: pa.Table) -> pa.Table:
+        band = table["band_key"][0].as_py() & 63
         stray = table["is_left"].to_numpy()
         ids, comp, size = (table[c].to_numpy() for c in ("doc_key", "component", "n_shingles"))
         registers = _matrix(table["registers"].combine_chunks())
@@ -206,6 +212,8 @@ def _strangers(least: float):
             other = right[(comp[right] != comp[i]) & (100 * np.minimum(size[right], size[i]) >= 100 * least * np.maximum(size[right], size[i]))]
             if len(other):
                 near = other[estimated_similarity(registers[i][None], registers[other], size[i], size[other]) >= least]
+                shared = (registers[near, :band * BAND_ROWS] == registers[i, :band * BAND_ROWS]).reshape(len(near), band, BAND_ROWS)
+                near = near[~shared.all(axis=2).any(axis=1)]
                 pairs.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])]))
         a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": a, "b": b})
