@@ -141,20 +141,23 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = key & ~np.uint64(63) | np.uint64(band)
             place = mix(ids.astype(np.uint64) + times(band, BASE)) >> np.uint64(33)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(place.astype(np.int32)),
-                                              pa.array(ids)], names=["band_key", "place", "doc_key"])
+                                              pa.array(ids), batch.column(2)], names=["band_key", "place", "doc_key", "n_shingles"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents that follow each other under one band key."""
-    last = np.zeros((2, 0), dtype=np.int64)
-    for batch in batches:
-        rows = np.stack([batch.column(0).to_numpy(), batch.column(2).to_numpy()])
-        rows = np.concatenate([last, rows], axis=1)
-        same = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1]))
-        last = rows[:, -1:]
-        a, b = rows[1, same], rows[1, same + 1]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[0, same]), pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                         names=["band_key", "a", "b"])
+def _neighbours(percent: int):
+    """Pairs of documents that follow each other under one band key, and whether their sizes allow a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((3, 0), dtype=np.int64)
+        for batch in batches:
+            rows = np.stack([batch.column(c).to_numpy() for c in ("band_key", "doc_key", "n_shingles")])
+            rows = np.concatenate([last, rows], axis=1)
+            same = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1]))
+            last = rows[:, -1:]
+            (a, b), (m, n) = ((x[same], x[same + 1]) for x in rows[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[0, same]), pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
+                 pa.array(100 * np.minimum(m, n) >= percent * np.maximum(m, n))], names=["band_key", "a", "b", "fits"])
+    return run
 
 
 def _likely(least: float):
@@ -196,7 +199,7 @@ def _sets(width: int):
     return run
 
 
-def _strangers(least: float):
+def _strangers(least: float, percent: int):
     """Within one band key: pairs from different components whose estimate allows a link.
 
     A pair that shares several bands is reported by the first of them only.
@@ -209,7 +212,7 @@ def _strangers(least: float):
         left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
         pairs = [np.zeros((2, 0), dtype=np.int64)]
         for i in left:
-            other = right[(comp[right] != comp[i]) & (100 * np.minimum(size[right], size[i]) >= 100 * least * np.maximum(size[right], size[i]))]
+            other = right[(comp[right] != comp[i]) & (100 * np.minimum(size[right], size[i]) >= percent * np.maximum(size[right], size[i]))]
             if len(other):
                 near = other[estimated_similarity(registers[i][None], registers[other], size[i], size[other]) >= least]
                 shared = (registers[near, :band * BAND_ROWS] == registers[i, :band * BAND_ROWS]).reshape(len(near), band, BAND_ROWS)
@@ -232,8 +235,7 @@ class _Linker:
     def estimate(self, pairs: DataFrame) -> DataFrame:
         side = {s: self.sketches.select(F.col("doc_key").alias(s), F.col("n_shingles").alias(f"size_{s}"),
                                         F.col("registers").alias(f"registers_{s}")) for s in "ab"}
-        both = pairs.join(side["a"], "a").join(side["b"], "b").where(
-            F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * self.percent)
+        both = pairs.join(side["a"], "a").join(side["b"], "b")
         return both.mapInArrow(_likely(self.least), "a bigint, b bigint")
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
@@ -264,7 +266,7 @@ class _Linker:
                             "n_shingles", "registers"))
 
         grouped = dealt(rows.where("component != main"), True).union(dealt(rows, False)).groupBy("band_key", "left", "right")
-        return grouped.applyInArrow(_strangers(self.least), "a bigint, b bigint").distinct()
+        return grouped.applyInArrow(_strangers(self.least, self.percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
@@ -289,13 +291,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     classes = stored(classes, "classes")
     heads = classes.where("doc_key = first_id").select("doc_key").distinct()
     firsts = stored(sketches.join(heads, "doc_key", "left_semi").select("doc_key", "n_shingles", "registers"), "class_sketches")
-    by_band = firsts.select("doc_key", "registers").mapInArrow(_band_keys, "band_key bigint, place int, doc_key bigint")
+    by_band = firsts.select("doc_key", "registers", "n_shingles").mapInArrow(
+        _band_keys, "band_key bigint, place int, doc_key bigint, n_shingles bigint")
     neighbours = stored(by_band.repartitionByRange("band_key", "place").sortWithinPartitions("band_key", "place", "doc_key")
-                        .mapInArrow(_neighbours, "band_key bigint, a bigint, b bigint"), "neighbours")
+                        .mapInArrow(_neighbours(percent), "band_key bigint, a bigint, b bigint, fits boolean"), "neighbours")
     involved = neighbours.select(F.explode(F.array("a", "b")).alias("doc_key")).distinct()
     sets = stored(keyed.join(involved, "doc_key", "left_semi").mapInArrow(_sets(width), "doc_key bigint, shingles binary"), "sets")
     linker = _Linker(firsts, sets, percent)
-    links = stored(linker.confirm(linker.estimate(neighbours.select("a", "b").distinct())), "links")
+    links = stored(linker.confirm(linker.estimate(neighbours.where("fits").select("a", "b").distinct())), "links")
     components = connected_components(links)
     more = stored(linker.confirm(linker.cross_pairs(neighbours, components)), "links")
     if not more.isEmpty():
