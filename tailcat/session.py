@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +38,8 @@ def durable_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without that setting gets a fresh folder under the
-    machine's temp space; a cluster session must name a shared folder.
+    A session without that setting uses a folder in the SQL warehouse, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -48,9 +47,7 @@ def durable_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)
         return path.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="tailcat-")
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tailcat_state"
     spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
     return path
