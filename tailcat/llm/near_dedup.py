@@ -9,7 +9,9 @@ unless that rules a link out, checked on the full sets.
 
 No step lists all pairs of a group. Neighbours in each band are checked first, which
 joins the members of a true group into one component. Only documents that share a
-band and still lie in different components are then compared with each other.
+band and still lie in different components are then compared with each other, and of
+those only the ones whose rarest shingles leave room for a link: texts made from one
+template, alike but below the threshold, differ in too many of these.
 """
 
 from __future__ import annotations
@@ -199,8 +201,55 @@ def _sets(width: int):
     return run
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            sizes = [len(s.as_buffer()) // 8 for s in part.column("shingles")]
+            values = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.int64)
+            owners = (np.repeat(part.column(c).to_numpy(), sizes) for c in ("doc_key", "set_id"))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, owners), pa.array(values)], names=["doc_key", "set_id", "shingle"])
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Per document as many of its rarest shingles that any linked document must share one of its own.
+
+    Two sets of m and n elements linked at ``percent`` have at least that share of
+    either in common. If all are ordered alike, one common element is therefore among
+    the first m - ceil(m * percent / 100) + 1 of one and the same kind of start of the
+    other. Any order gives right results; rare ones first leaves the fewest pairs.
+    """
+    listed = sets.withColumn("set_id", F.xxhash64("shingles")).select("doc_key", "set_id", "shingles").mapInArrow(
+        _listed, "doc_key bigint, set_id bigint, shingle bigint")
+    held = listed.groupBy("shingle").agg(F.count("*").alias("n"))
+    ordered = listed.join(held, "shingle").groupBy("doc_key", "set_id").agg(
+        F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("ordered"))
+    size = F.size("ordered")
+    first = (size - F.ceil(size * percent / 100) + 1).cast("int")
+    return ordered.select("doc_key", F.slice("ordered", 1, first)["shingle"].alias("rarest"))
+
+
+def _most_in_common(own: np.ndarray, size: int, sizes: np.ndarray, posted: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The most elements each set can share with one of ``size`` elements that begins with ``own``.
+
+    ``posted`` lists the starts of the sets as (element, set, place), sorted by element.
+    Beyond the last element found in both starts, the rest of the shorter set may be common.
+    """
+    values, holders, places = posted
+    low = np.searchsorted(values, own)
+    count = np.searchsorted(values, own, "right") - low
+    at = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    found = np.bincount(holders[at], minlength=len(sizes))
+    rest = np.zeros((2, len(sizes)), dtype=np.int64)
+    # Both starts have the same order, so what is written last belongs to the last common element.
+    rest[0, holders[at]] = size - 1 - np.repeat(np.arange(len(own)), count)
+    rest[1, holders[at]] = sizes[holders[at]] - 1 - places[at]
+    return found + rest.min(axis=0)
+
+
 def _strangers(least: float, percent: int):
-    """Within one band key: pairs from different components whose estimate allows a link.
+    """Within one band key: pairs from different components whose rare shingles and estimate allow a link.
 
     A pair that shares several bands is reported by the first of them only.
     """
@@ -209,10 +258,18 @@ def _strangers(least: float, percent: int):
         stray = table["is_left"].to_numpy()
         ids, comp, size = (table[c].to_numpy() for c in ("doc_key", "component", "n_shingles"))
         registers = _matrix(table["registers"].combine_chunks())
-        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
+        rarest = table["rarest"].combine_chunks()
+        lengths = rarest.value_lengths().to_numpy()
+        ends = np.cumsum(lengths)
+        shingles, owner = rarest.flatten().to_numpy(), np.repeat(np.arange(len(ids)), lengths)
+        place = np.arange(len(owner)) - np.repeat(ends - lengths, lengths)
+        right = np.flatnonzero(~stray[owner])
+        right = right[np.argsort(shingles[right], kind="stable")]
+        posted = shingles[right], owner[right], place[right]
         pairs = [np.zeros((2, 0), dtype=np.int64)]
-        for i in left:
-            other = right[(comp[right] != comp[i]) & (100 * np.minimum(size[right], size[i]) >= percent * np.maximum(size[right], size[i]))]
+        for i in np.flatnonzero(stray):
+            common = _most_in_common(shingles[ends[i] - lengths[i]:ends[i]], size[i], size, posted)
+            other = np.flatnonzero((common > 0) & (comp != comp[i]) & ((100 + percent) * common >= percent * (size + size[i])))
             if len(other):
                 near = other[estimated_similarity(registers[i][None], registers[other], size[i], size[other]) >= least]
                 shared = (registers[near, :band * BAND_ROWS] == registers[i, :band * BAND_ROWS]).reshape(len(near), band, BAND_ROWS)
@@ -256,14 +313,18 @@ class _Linker:
         open_bands = bands.where("all > main.n").select(
             "band_key", F.col("main.component").alias("main"), F.ceil(F.col("all") / block).cast("int").alias("right_blocks"),
             F.ceil((F.col("all") - F.col("main.n")) / block).cast("int").alias("left_blocks"))
-        rows = members.join(open_bands, "band_key").join(self.sketches.select("doc_key", "n_shingles", "registers"), "doc_key")
+        rows = members.join(open_bands, "band_key")
+        compared = self.sets.join(rows.select("doc_key").distinct(), "doc_key", "left_semi")
+        profiles = stored(self.sketches.select("doc_key", "n_shingles", "registers")
+                          .join(rarest_shingles(compared, self.percent), "doc_key"), "profiles")
+        rows = rows.join(profiles, "doc_key")
 
         def dealt(frame: DataFrame, is_left: bool) -> DataFrame:
             own, other = ("left", "right") if is_left else ("right", "left")
             return (frame.withColumn(own, F.pmod(F.xxhash64("doc_key"), F.col(f"{own}_blocks")).cast("int"))
                     .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
                     .select("band_key", "left", "right", F.lit(is_left).alias("is_left"), "doc_key", "component",
-                            "n_shingles", "registers"))
+                            "n_shingles", "registers", "rarest"))
 
         grouped = dealt(rows.where("component != main"), True).union(dealt(rows, False)).groupBy("band_key", "left", "right")
         return grouped.applyInArrow(_strangers(self.least, self.percent), "a bigint, b bigint").distinct()

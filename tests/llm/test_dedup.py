@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -54,10 +55,10 @@ def test_common_lines_match_brute_force(make_docs, corpus):
         assert (got[key].hash, got[key].line, got[key].score) == ("x", 1, 0.5)
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_groups_match_brute_force(make_docs, corpus, percent):
+def groups(rows, percent):
+    """(shingles, group, kept) per id, found by comparing all pairs."""
     sets = {}
-    for key, text in corpus:
+    for key, text in rows:
         own = words((text or "").translate(LOWER))
         sets[key] = {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
     group = {k: k for k in sets}
@@ -66,10 +67,31 @@ def test_groups_match_brute_force(make_docs, corpus, percent):
         if common and 100 * common >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {k: low if g == high else g for k, g in group.items()}
+    return {k: (len(s), group[k], group[k] == k) for k, s in sets.items()}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_match_brute_force(make_docs, corpus, percent):
     got = near_duplicates(make_docs(corpus), percent=percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == \
-        {k: (len(s), group[k], group[k] == k) for k, s in sets.items()}
-    assert max(Counter(group.values()).values()) >= 10
+    expected = groups(corpus, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+    assert max(Counter(g for _, g, _ in expected.values()).values()) >= 10
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_texts_from_one_template_match_brute_force(make_docs, percent):
+    """Most pairs lie just below or above the threshold, in one band."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(150):
+        own = [f"word{n}" for n in range(rng.choice([110, 120]))]
+        for _ in range(rng.choice([1, 2, 2, 3, 3, 4])):
+            own[rng.randrange(len(own))] = rng.choice(["common", f"rare{i}"])
+        rows.append((i, " ".join(own)))
+    expected = groups(rows, percent)
+    got = near_duplicates(make_docs(rows), percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+    assert len({g for _, g, _ in expected.values()}) > 3
 
 
 def test_estimates_are_close():
