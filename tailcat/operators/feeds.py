@@ -1,7 +1,7 @@
 """Operators for append-only feeds that carry copies and late rows.
 
-``dedup_by_key`` keeps one row per delivery key (redelivered copies are
-identical), ``latest_by_key`` picks each entity's newest row by an ordering
+``without_copies`` keeps one of each set of identical rows (redelivered copies
+are identical), ``latest_by_key`` picks each entity's newest row by an ordering
 key (a sort-based partial aggregate, since its struct buffer is not
 fixed-width), and ``late_rows`` finds rows that arrived after a newer row of the same
 entity. All three aggregate with partial (map-side) aggregation or bucketed
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dedup_by_key(df: DataFrame, key: str, count_name: str | None = None) -> DataFrame:
-    """One row per ``key`` for feeds whose redelivered copies are identical rows.
+def without_copies(df: DataFrame, count_name: str | None = None) -> DataFrame:
+    """One of each set of identical rows, for feeds that redeliver rows unchanged.
 
     Grouping by every column (rather than taking ``first`` of each) keeps the
     aggregation hash-based with fixed-width buffers, merges copies on every

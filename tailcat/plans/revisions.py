@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailcat.operators.feeds import dedup_by_key, late_rows, latest_by_key
+from tailcat.operators.feeds import late_rows, latest_by_key, without_copies
 from tailcat.operators.ranking import top_k
 from tailcat.operators.segments import mean_cut
 from tailcat.session import table_path
@@ -26,12 +26,12 @@ STATS = ["vote_count", "vote_average", "popularity"]
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_by_key(film_revisions(spark, data_dir), "revision_id")
+    return without_copies(film_revisions(spark, data_dir))
 
 
 def revision_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per revision_id with its delivery count, written as a table."""
-    out = dedup_by_key(film_revisions(spark, data_dir), "revision_id", "deliveries")
+    out = without_copies(film_revisions(spark, data_dir), "deliveries")
     path = table_path(spark, "revisions_dedup", run_scoped=True)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
