@@ -1,11 +1,10 @@
 """Distribution statistics: describe tables, box statistics, histograms, densities.
 
-Exact quantiles use Spark's ``percentile`` aggregate: it keeps a map from
-distinct value to count per group, merges those maps map-side before the
-shuffle, and interpolates linearly between order statistics (so 1, 2, 3, 10
-give a third quartile of 4.75). Its memory grows with the number of distinct
-values per group, not with rows, which suits ratings and vote counts. For
-near-continuous measures ``approx=True`` switches to ``percentile_approx``.
+Exact quantiles interpolate linearly between order statistics, so 1, 2, 3, 10
+give a third quartile of 4.75. ``quantiles`` uses Spark's ``percentile``
+aggregate, whose memory grows with the number of distinct values per group, not
+with rows; this suits ratings and vote counts. ``sorted_quantiles`` gives the same
+from a distributed sort, for measures that hardly repeat a value.
 """
 
 from __future__ import annotations
@@ -16,41 +15,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailcat.session import durable_dir
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def quantiles(value: Column, probs: Sequence[float], approx: bool = False, accuracy: int = 10000) -> Column:
-    """Array of quantiles of ``value``: exact with interpolation, or approximate."""
-    if approx:
-        return F.percentile_approx(value, list(probs), accuracy)
+def quantiles(value: Column, probs: Sequence[float]) -> Column:
+    """Array of exact quantiles of ``value``, with interpolation."""
     return F.percentile(value, F.array(*[F.lit(float(p)) for p in probs]))
 
 
-def describe_long(df: DataFrame, measures: Sequence[str], group: Sequence[str] = (),
-                  approx: bool = False) -> DataFrame:
-    """One row per (group, measure): n, mean, std (sample), min, q25, q50, q75, max.
+def sorted_quantiles(rows: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """(``group``, ``quantiles``): exact quantiles with interpolation, for any number of distinct values.
+
+    The rows are reduced to one per group and distinct value, and these are sorted over
+    all tasks. Running counts then tell which values stand next to each quantile, so no
+    task holds a whole group. ``group`` and ``value`` must not be null.
+    """
+    durable_dir(rows.sparkSession)
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Stored, so that both passes below see the same parts.
+    parts = counts.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy(group, "_part").agg(F.sum("_c").alias("_all")).select(
+        group, "_part", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_earlier"), F.sum("_all").over(whole).alias("_n"))
+    running = F.sum("_c").over(Window.partitionBy(group, "_part").orderBy(value))
+    placed = parts.withColumn("_running", running).join(sums, [group, "_part"]).withColumn(
+        "_upto", F.col("_earlier") + F.col("_running"))
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when((index < F.col("_upto")) & (index >= F.col("_upto") - F.col("_c")), F.col(value)))
+
+    places = [(F.col("_n") - 1) * float(p) for p in probs]
+    found = placed.groupBy(group).agg(
+        F.max("_n").alias("_n"), *[value_at(F.floor(x)).alias(f"_low{i}") for i, x in enumerate(places)],
+        *[value_at(F.ceil(x)).alias(f"_high{i}") for i, x in enumerate(places)])
+    between = [F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}")).otherwise(
+        (F.ceil(x) - x) * F.col(f"_low{i}") + (x - F.floor(x)) * F.col(f"_high{i}")) for i, x in enumerate(places)]
+    return found.select(group, F.array(*between).alias("quantiles"))
+
+
+def describe_long(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per measure: n, mean, std (sample), min, q25, q50, q75, max.
 
     Values are cast to double; null and NaN are skipped, and a measure without any
     value has a row with ``n`` = 0.
     """
-    long = df.select(*group, F.explode(F.array(*[
+    long = df.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
-    ])).alias("_m")).select(*group, "_m.measure", "_m.value")
+    ])).alias("_m")).select("_m.measure", "_m.value")
     long = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    q = quantiles(F.col("value"), QUARTILES, approx)
-    stats = long.groupBy(*group, "measure").agg(
+    stats = long.groupBy("measure").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(*group, "measure", "n", "mean",
-                        F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
-                        F.col("_q")[0].cast("double").alias("q25"),
-                        F.col("_q")[1].cast("double").alias("q50"),
-                        F.col("_q")[2].cast("double").alias("q75"), "max")
+    quartiles = sorted_quantiles(long.where("value IS NOT NULL"), "measure", "value", QUARTILES)
+    return stats.join(quartiles, "measure", "left").select(
+        "measure", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
+        *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def box_stats(df: DataFrame, group: Sequence[str], value: str, whis: float = 1.5) -> DataFrame:
@@ -135,12 +161,3 @@ def gaussian_kde_grid(df: DataFrame, group: str, value: str, points: int = 100,
             .groupBy(group, "point", "_x", "_n")
             .agg(F.sum(F.col("_c") * kernel).alias("_sum")))
     return dens.select(group, "point", F.col("_x").alias(grid_name), (F.col("_sum") / F.col("_n")).alias("density"))
-
-
-def share_of(value: Column, partition: Sequence[str] = ()) -> Column:
-    """``value`` divided by its total over ``partition`` (all rows when empty).
-
-    Meant for aggregated tables; null when the total is 0.
-    """
-    total = F.sum(value).over(Window.partitionBy(*partition)) if partition else F.sum(value).over(Window.partitionBy())
-    return F.try_divide(value.cast("double"), total)

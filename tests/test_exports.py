@@ -143,6 +143,22 @@ def test_reading_csv_files_from_storage(spark, scratch_dir):
         read_catalog_csv(spark, scratch_dir, on_bad_lines="error")
 
 
+def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, scratch_dir):
+    from tailcat.sources.csv_catalog import export_lines
+    files = {f"{name}.csv": [f"{name}{i}," + "x" * (i % 50) + "\r" * (i % 2) for i in range(count)]
+             for name, count in (("a", 3000), ("b", 1), ("c", 700))}
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        got = {(r.file_name, r.line_no): r.line for r in export_lines(spark, scratch_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
+
+
 def test_normalize_and_resolve_columns(spark):
     import pytest
     from tailcat.operators.columns import normalize_columns, resolve_column

@@ -55,6 +55,18 @@ def test_describe_matches_pandas(spark):
     assert math.isclose(row.q75, float(np.percentile(clean, 75)))
 
 
+def test_describe_sorts_measures_of_many_distinct_values(spark):
+    rng = np.random.default_rng(11)
+    wide, narrow = rng.normal(size=5001), rng.integers(0, 3, 5001).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), None) for a, b in zip(wide, narrow)], "wide double, narrow double, none double")
+    rows = {r.measure: r for r in describe_long(df.repartition(7), ["wide", "narrow", "none"]).collect()}
+    for name, values in (("wide", wide), ("narrow", narrow)):
+        assert np.allclose([rows[name].q25, rows[name].q50, rows[name].q75], np.percentile(values, [25, 50, 75]))
+    assert rows["none"].n == 0 and rows["none"].q50 is None
+    four = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
+    assert describe_long(four, ["v"]).first().q75 == 4.75
+
+
 def test_histogram_bins_follow_numpy_auto(spark):
     rng = np.random.default_rng(7)
     for sample in [rng.normal(7.8, 0.5, 400), rng.integers(70, 100, 57) / 10.0]:
