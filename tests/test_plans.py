@@ -156,7 +156,7 @@ def test_duplicate_free_catalog_collapses_exact_copies(spark, sf001, films_pd):
 
 
 def test_niche_countries_matches_pandas(spark, sf001, films_pd):
-    out = countries.niche_countries(spark, sf001).toPandas()
+    out = countries.niche_countries(spark, sf001).toPandas().sort_values("rank")
     rows = [(c, a, v) for t, a, v in zip(films_pd.production_countries, films_pd.vote_average, films_pd.vote_count)
             for c in _pieces(t)]
     df = pd.DataFrame(rows, columns=["country", "rating", "votes"])
