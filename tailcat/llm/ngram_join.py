@@ -35,7 +35,7 @@ SLOTS = 1 << 20
 # Most elements by which a prefix is lengthened, and orders in which neighbours are paired.
 MOST_EXTRA, ORDERS = 16, 8
 
-_SETS = "doc_key bigint, n_shingles bigint, print_a bigint, print_b bigint, shingles binary"
+_PREFIXES = "doc_key bigint, size bigint, rest bigint, print_a bigint, print_b bigint, prefix binary"
 _POST = "shingle bigint, place bigint, doc_key bigint, size bigint, rest bigint"
 _MET = _POST + ", next_key bigint, next_size bigint, next_rest bigint"
 _PAIRS = "a bigint, b bigint"
@@ -45,43 +45,38 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in documents_in_blocks(batches, BLOCK_BYTES):
             values, sizes = shingle_sets(texts, width)
-            packed = cut_binary(values, np.cumsum(sizes))
-            prints = np.frombuffer(b"".join(hashlib.blake2b(s.as_buffer(), digest_size=16).digest() for s in packed),
-                                   "<i8").reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes.astype(np.int64)), pa.array(prints[:, 0]),
-                                              pa.array(prints[:, 1]), packed],
-                                             names=["doc_key", "n_shingles", "print_a", "print_b", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), cut_binary(values, np.cumsum(sizes))], names=["doc_key", "shingles"])
     return run
 
 
-def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all binary sets of a column, and how many each holds."""
-    return (np.frombuffer(b"".join(column.to_pylist()), np.uint64),
-            np.array([len(s.as_buffer()) // 8 for s in column], dtype=np.int64))
-
-
-def slot_counts(sets: DataFrame, parts: int = 64) -> np.ndarray:
+def slot_counts(docs: DataFrame, width: int, parts: int = 64) -> np.ndarray:
     """How many documents hold the n-grams of each slot."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                total += np.bincount((_values(batch.column(0).slice(at, 1000))[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()),
-                                          pa.array([p.tobytes() for p in np.split(total, parts)], pa.binary())],
-                                         names=["part", "counts"])
+        for _, texts in documents_in_blocks(batches, BLOCK_BYTES):
+            total += np.bincount((shingle_sets(texts, width)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        yield packed(dict(enumerate(np.split(total, parts))))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                         names=["part", "counts"])
+            for part, counts in unpacked(*batch.columns):
+                sums[part] = sums.get(part, 0) + counts
+        yield packed(sums)
+
+    def packed(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        """Each part as bytes of the narrowest numbers that hold it."""
+        narrow = [c.astype(np.min_scalar_type(c.max())) for c in counts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array([c.tobytes() for c in narrow], pa.binary())],
+                                          names=["part", "counts"])
+
+    def unpacked(numbers: pa.Array, packs: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        for part, pack in zip(numbers.to_pylist(), packs.to_pylist()):
+            yield part, np.frombuffer(pack, f"u{len(pack) * parts // SLOTS}").astype(np.int64)
 
     schema = "part int, counts binary"
-    merged = sets.select("shingles").mapInArrow(count, schema).repartition(parts, "part").mapInArrow(merge, schema)
-    found = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in merged.collect()}
+    rows = docs.mapInArrow(count, schema).repartition(parts, "part").mapInArrow(merge, schema).collect()
+    found = dict(unpacked(pa.array([r["part"] for r in rows], pa.int32()), pa.array([bytes(r["counts"]) for r in rows], pa.binary())))
     return np.concatenate([found.get(p, np.zeros(SLOTS // parts, np.int64)) for p in range(parts)])
 
 
@@ -105,26 +100,32 @@ def prefix_lengths(load: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndar
     return np.where(sizes > 0, sizes - common + best, 0)
 
 
-def _prefixes(rank: np.ndarray, percent: int):
-    """Per set: its first elements, rare ones first, and the number of the others."""
+def _prefixes(rank: np.ndarray, percent: int, width: int):
+    """Per document: the size and a fingerprint of its set, its first elements, rare ones first, and the number of the others."""
     holders = np.exp2(rank / 8.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                values, sizes = _values(part.column("shingles"))
-                slots = (values % np.uint64(SLOTS)).astype(np.int64)
-                order = np.lexsort((values, rank[slots], np.repeat(np.arange(len(sizes)), sizes)))
-                length = prefix_lengths(holders[slots[order]], sizes, percent)
-                inside = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(length, sizes)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_key"), part.column("print_a"), pa.array(sizes), pa.array(sizes - length),
-                    cut_binary(values[order[inside]], np.cumsum(length))],
-                    names=["doc_key", "print_a", "size", "rest", "prefix"])
+        for ids, texts in documents_in_blocks(batches, BLOCK_BYTES):
+            values, sizes = shingle_sets(texts, width)
+            prints = np.frombuffer(b"".join(hashlib.blake2b(s.as_buffer(), digest_size=16).digest()
+                                            for s in cut_binary(values, np.cumsum(sizes))), "<i8").reshape(-1, 2)
+            slots = (values % np.uint64(SLOTS)).astype(np.int64)
+            order = np.lexsort((values, rank[slots], np.repeat(np.arange(len(sizes)), sizes)))
+            length = prefix_lengths(holders[slots[order]], sizes, percent)
+            inside = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(length, sizes)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids), pa.array(sizes.astype(np.int64)), pa.array((sizes - length).astype(np.int64)), pa.array(prints[:, 0]),
+                pa.array(prints[:, 1]), cut_binary(values[order[inside]], np.cumsum(length))],
+                names=["doc_key", "size", "rest", "print_a", "print_b", "prefix"])
     return run
 
 
+def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all binary sets of a column, and how many each holds."""
+    return (np.frombuffer(b"".join(column.to_pylist()), np.uint64),
+            np.array([len(s.as_buffer()) // 8 for s in column], dtype=np.int64))
+
+
 def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each element of each prefix; documents stand in one of several orders under it."""
     for batch in batches:
@@ -224,12 +225,16 @@ def _linked(percent: int):
 class _Join:
     """Candidate pairs from postings, and their check on the full sets."""
 
-    def __init__(self, sets: DataFrame, met: DataFrame, percent: int):
-        self.sets, self.met, self.percent = sets, met, percent
+    def __init__(self, docs: DataFrame, met: DataFrame, percent: int, width: int):
+        self.docs, self.met, self.percent, self.width = docs, met, percent, width
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        side = {s: self.sets.select(F.col("doc_key").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"}
-        return pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_linked(self.percent), _PAIRS)
+        """The pairs that are linked; only their documents' sets are made."""
+        pairs = stored(pairs, "pairs")
+        held = self.docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_key")).distinct(), "doc_key", "left_semi")
+        sets = stored(held.mapInArrow(_sets(self.width), "doc_key bigint, shingles binary"), "ngram_sets")
+        side = {s: sets.select(F.col("doc_key").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"}
+        return stored(pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_linked(self.percent), _PAIRS), "links")
 
     def neighbours(self) -> DataFrame:
         """Documents next to each other under enough elements that a link is likely."""
@@ -281,36 +286,29 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     shares enough posted elements and is not yet in one group is checked.
 
     Null and empty texts have no elements and are linked with nothing. So are rows without an
-    id, whose ``component_id`` is null. Rows that repeat an id are judged by their own text
-    each, and links made by any of them count for the id. Other columns are ignored. N-grams
-    are compared by 64-bit hashes.
+    id, whose ``component_id`` is null. Rows that repeat an id are grouped by their own texts,
+    so the id may be in several groups. Other columns are ignored. N-grams are compared by
+    64-bit hashes.
     """
-    key = F.col(id_col).cast("bigint")
-    rows = docs.select(key.alias("doc_key"), F.col(text_col).alias("text"))
-    sets = stored(rows.mapInArrow(_sets(width), _SETS), "ngram_sets")
-    linkable = (F.col("n_shingles") > 0) & (F.col("doc_key") != NO_ID)
-    known = sets.where(linkable)
+    keyed = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc_key"), F.col(text_col).alias("text"))
+    rank = np.round(8 * np.log2(np.maximum(slot_counts(keyed, width), 1))).astype(np.int16)
+    prefixes = stored(keyed.mapInArrow(_prefixes(rank, percent, width), _PREFIXES), "prefixes")
+    linkable = (F.col("size") > 0) & (F.col("doc_key") != NO_ID)
     # Equal sets take part once, through their smallest id.
-    classes = stored(with_first_of_equals(known.select("doc_key", "n_shingles", "print_a", "print_b"), ["print_a", "print_b"], "doc_key")
-                     .select("doc_key", "n_shingles", "print_a", "first_id"), "ngram_classes")
+    classes = stored(with_first_of_equals(prefixes.where(linkable).select("doc_key", F.col("size").alias("n_shingles"), "print_a", "print_b"),
+                                          ["print_a", "print_b"], "doc_key").drop("print_b"), "ngram_classes")
     heads = classes.where("doc_key = first_id").select("doc_key", "print_a").distinct()
-    rank = np.round(8 * np.log2(np.maximum(slot_counts(known), 1))).astype(np.int16)
-    prefixes = known.select("doc_key", "print_a", "shingles").mapInArrow(
-        _prefixes(rank, percent), "doc_key bigint, print_a bigint, size bigint, rest bigint, prefix binary")
-    prefixes = stored(prefixes.join(heads, ["doc_key", "print_a"], "left_semi"), "prefixes")
-    posted = prefixes.mapInArrow(_posted, _POST)
+    posted = prefixes.join(heads, ["doc_key", "print_a"], "left_semi").mapInArrow(_posted, _POST)
     met = stored(posted.repartitionByRange("shingle", "place").sortWithinPartitions("shingle", "place").mapInArrow(_meetings, _MET), "meetings")
-    involved = heads.join(met.select("doc_key").distinct(), "doc_key", "left_semi")
-    compared = known.join(involved, ["doc_key", "print_a"], "left_semi").select("doc_key", "shingles")
-    join = _Join(stored(compared, "involved_sets"), met, percent)
-    links = stored(join.links(join.neighbours()), "links")
+    join = _Join(keyed, met, percent, width)
+    links = join.links(join.neighbours())
     components = connected_components(links)
-    more = stored(join.links(join.between_groups(components)), "links")
+    more = join.links(join.between_groups(components))
     if not more.isEmpty():
         components = connected_components(links.union(more))
     named = (classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("doc_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
-    alone = sets.where(~linkable).select("doc_key", "n_shingles", F.col("doc_key").alias("component_id"))
+    alone = prefixes.where(~linkable).select("doc_key", F.col("size").alias("n_shingles"), F.col("doc_key").alias("component_id"))
     return named.union(alone).select(*[F.when(F.col(c) != NO_ID, F.col(c)).alias(name) for c, name in
                                        (("doc_key", id_col), ("n_shingles", "n_shingles"), ("component_id", "component_id"))])
 
