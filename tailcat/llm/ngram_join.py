@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,39 +175,45 @@ def _needed(size_a, size_b, rest_a, rest_b, percent: int):
     return percent * (size_a + size_b) / (100 + percent) - np.maximum(rest_a, rest_b)
 
 
-def _candidates(percent: int, bins: int):
-    """Pairs of a list of holders that are in different groups and of fitting sizes, dealt to bins by pair."""
+def _candidates(percent: int, bins: int, at_once: int = 2_000_000):
+    """Pairs of documents that meet in a cell, from different groups and of fitting sizes, dealt to bins by pair."""
     def run(table: pa.Table) -> pa.Table:
-        stray = table["is_left"].to_numpy()
-        keys, comp, size, rest = (table[c].to_numpy() for c in ("doc_key", "component", "size", "rest"))
-        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
-        main = table["main"][0].as_py()
-        found = [np.zeros((2, 0), dtype=np.int64)]
-        for i in left:
-            fits = (comp[right] != comp[i]) & (100 * np.minimum(size[right], size[i]) >= percent * np.maximum(size[right], size[i]))
-            # A pair of two strays is met from both sides; the larger key reports it.
-            other = right[fits & ((comp[right] == main) | (keys[right] < keys[i]))]
-            found.append(np.stack([np.full(len(other), i), other]))
-        x, y = np.concatenate(found, axis=1)
-        a, b = np.minimum(keys[x], keys[y]), np.maximum(keys[x], keys[y])
-        need = np.maximum(np.ceil(_needed(size[x], size[y], rest[x], rest[y], percent) - 1e-9), 1).astype(np.int32)
+        left, right = (table.filter(m) for m in (table["is_left"], pc.invert(table["is_left"])))
+        right = right.sort_by("cell")
+        low, high = (np.searchsorted(right["cell"].to_numpy(), left["cell"].to_numpy(), side) for side in ("left", "right"))
+        turn = np.cumsum(high - low) // at_once
+        found = [met(left, right, rows, low, high) for rows in np.split(np.arange(len(turn)), np.flatnonzero(np.diff(turn)) + 1)]
+        a, b, need, weight = (np.concatenate(x) for x in zip(*found))
         place = (mix(a.astype(np.uint64) * BASE + b.astype(np.uint64)) % np.uint64(bins)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         used, count = np.unique(place, return_counts=True)
         ends = np.cumsum(count)
-        return pa.table({"bin": pa.array(used), "weight": pa.array(np.full(len(used), table["weight"][0].as_py())),
-                         "a": cut_binary(a[order], ends), "b": cut_binary(b[order], ends), "need": cut_binary(need[order], ends)})
+        return pa.table({"bin": pa.array(used)} | {name: cut_binary(x[order], ends) for name, x in
+                                                   (("a", a), ("b", b), ("need", need), ("weight", weight))})
+
+    def met(left: pa.Table, right: pa.Table, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        count = (high - low)[rows]
+        x = np.repeat(rows, count)
+        y = np.repeat(low[rows] - (np.cumsum(count) - count), count) + np.arange(len(x))
+        key_x, comp_x, size_x, rest_x = (left[c].to_numpy()[x] for c in ("doc_key", "component", "size", "rest"))
+        key_y, comp_y, size_y, rest_y = (right[c].to_numpy()[y] for c in ("doc_key", "component", "size", "rest"))
+        # Two documents outside the main group meet from both sides; the one with the larger key reports it.
+        keep = ((comp_x != comp_y) & ((comp_y == right["main"].to_numpy()[y]) | (key_y < key_x))
+                & (100 * np.minimum(size_x, size_y) >= percent * np.maximum(size_x, size_y)))
+        need = np.ceil(_needed(size_x, size_y, rest_x, rest_y, percent)[keep] - 1e-9).astype(np.int32)
+        key_x, key_y = key_x[keep], key_y[keep]
+        return np.minimum(key_x, key_y), np.maximum(key_x, key_y), need, left["weight"].to_numpy()[x[keep]].astype(np.int32)
     return run
 
 
 def _enough(table: pa.Table) -> pa.Table:
     """The pairs of a bin that share as many posted elements as a link needs."""
-    a, b, need = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("a", np.int64), ("b", np.int64), ("need", np.int32)))
-    weight = np.repeat(table["weight"].to_numpy(), [len(x.as_buffer()) // 8 for c in table["a"].chunks for x in c])
+    a, b, need, weight = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in
+                          (("a", np.int64), ("b", np.int64), ("need", np.int32), ("weight", np.int32)))
     order = np.lexsort((b, a))
-    a, b, need, weight = a[order], b[order], need[order], weight[order]
-    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])) if len(a) else np.zeros(0, np.int64)
-    enough = first[np.add.reduceat(weight, first) >= need[first]] if len(first) else first
+    a, b, need, weight = a[order], b[order], need[order], weight[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+    enough = first[np.add.reduceat(weight, first) >= need[first]]
     return pa.table({"a": a[enough], "b": b[enough]})
 
 
@@ -231,7 +238,9 @@ class _Join:
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are linked; only their documents' sets are made."""
         pairs = stored(pairs, "pairs")
-        held = self.docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_key")).distinct(), "doc_key", "left_semi")
+        # As a table of its own its size is known, so that a short list does not move the texts.
+        members = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_key")).distinct(), "members")
+        held = self.docs.join(members, "doc_key", "left_semi")
         sets = stored(held.mapInArrow(_sets(self.width), "doc_key bigint, shingles binary"), "ngram_sets")
         side = {s: sets.select(F.col("doc_key").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"}
         return stored(pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_linked(self.percent), _PAIRS), "links")
@@ -245,11 +254,11 @@ class _Join:
         # They are next to each other in one order, so under about that part of what they share.
         return pairs.where(F.col("n") * 2 * ORDERS >= F.col("need")).select("a", "b")
 
-    def between_groups(self, components: DataFrame, block: int = 1000, bin_pairs: int = 2_000_000) -> DataFrame:
+    def between_groups(self, components: DataFrame, block: int = 1000, task_pairs: int = 2_000_000) -> DataFrame:
         """Pairs from different components that share enough posted elements.
 
         Under an element, documents outside the largest component are compared with all
-        others, in blocks. Elements with equal holders take part once.
+        others, in cells of ``block`` by ``block``. Elements with equal holders take part once.
         """
         label = components.select(F.col("node").alias("doc_key"), "component")
         members = stored(self.met.select("shingle", "doc_key", "size", "rest").distinct().join(label, "doc_key", "left")
@@ -259,21 +268,22 @@ class _Join:
         lists = groups.groupBy("shingle").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"),
                                               F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")).where("all > main.n")
         merged = stored(lists.groupBy("all", "main", "x", "y").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).select(
-            "shingle", "weight", F.col("main.component").alias("main"), F.expr("all * (all - main.n)").alias("pairs"),
+            "shingle", "weight", F.col("main.component").alias("main"), F.expr("all * (all - main.n + 10)").alias("work"),
             F.ceil(F.col("all") / block).cast("int").alias("right_blocks"),
             F.ceil(F.expr("all - main.n") / block).cast("int").alias("left_blocks")), "open_lists")
-        bins = int((merged.agg(F.sum("pairs")).first()[0] or 0) // bin_pairs + 1)
-        rows = members.join(merged.drop("pairs"), "shingle")
+        tasks = int((merged.agg(F.sum("work")).first()[0] or 0) // task_pairs + 1)
+        rows = members.join(merged.drop("work"), "shingle")
 
         def dealt(frame: DataFrame, is_left: bool) -> DataFrame:
             own, other = ("left", "right") if is_left else ("right", "left")
             return (frame.withColumn(own, F.pmod(F.xxhash64("doc_key"), F.col(f"{own}_blocks")).cast("int"))
                     .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                    .select("shingle", "left", "right", F.lit(is_left).alias("is_left"), "doc_key", "component", "main",
-                            "size", "rest", "weight"))
+                    .select(F.xxhash64("shingle", "left", "right").alias("cell"), F.lit(is_left).alias("is_left"), "doc_key",
+                            "component", "main", "size", "rest", "weight"))
 
-        grouped = dealt(rows.where("component != main"), True).union(dealt(rows, False)).groupBy("shingle", "left", "right")
-        binned = grouped.applyInArrow(_candidates(self.percent, bins), "bin bigint, weight bigint, a binary, b binary, need binary")
+        cells = dealt(rows.where("component != main"), True).union(dealt(rows, False))
+        binned = cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(
+            _candidates(self.percent, tasks), "bin bigint, a binary, b binary, need binary, weight binary")
         return binned.groupBy("bin").applyInArrow(_enough, _PAIRS)
 
 
@@ -297,8 +307,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     # Equal sets take part once, through their smallest id.
     classes = stored(with_first_of_equals(prefixes.where(linkable).select("doc_key", F.col("size").alias("n_shingles"), "print_a", "print_b"),
                                           ["print_a", "print_b"], "doc_key").drop("print_b"), "ngram_classes")
-    heads = classes.where("doc_key = first_id").select("doc_key", "print_a").distinct()
-    posted = prefixes.join(heads, ["doc_key", "print_a"], "left_semi").mapInArrow(_posted, _POST)
+    copies = stored(classes.where("doc_key != first_id").select("doc_key", "print_a"), "copies")
+    posted = prefixes.where(linkable).join(copies, ["doc_key", "print_a"], "left_anti").select("doc_key", "size", "rest", "prefix").mapInArrow(_posted, _POST)
     met = stored(posted.repartitionByRange("shingle", "place").sortWithinPartitions("shingle", "place").mapInArrow(_meetings, _MET), "meetings")
     join = _Join(keyed, met, percent, width)
     links = join.links(join.neighbours())

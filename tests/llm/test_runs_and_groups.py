@@ -125,7 +125,7 @@ def test_groups_do_not_depend_on_blocks_or_first_links(make_docs, monkeypatch):
     rng = random.Random(1)
     rows = list(enumerate(_template_copies(rng, 60, [2, 3, 4])))
     split = ngram_join._Join.between_groups
-    monkeypatch.setattr(ngram_join._Join, "between_groups", lambda self, found: split(self, found, block=7, bin_pairs=50))
+    monkeypatch.setattr(ngram_join._Join, "between_groups", lambda self, found: split(self, found, block=7, task_pairs=500))
     monkeypatch.setattr(ngram_join._Join, "neighbours", lambda self: self.met.select(F.lit(0).alias("a"), F.lit(0).alias("b")).limit(0))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(make_docs(rows)).collect()}
     assert got == _groups(rows, 80)
