@@ -2,15 +2,19 @@
 
 An item is short and a document may be long, so their sets of word shingles are
 hardly similar even when the document holds the whole item. What counts is
-containment: the share of the item's shingles found in the document. Items are
-partitioned by size, and each is represented by its smallest shingle hashes. Every
-size class has a cutoff above which none of these lie, so a document looks up few
-of its shingles. Documents that share a MinHash with an item are then checked on
-the shingles themselves.
+containment: the share of the item's shingles found in the document. Each item is
+represented by its smallest shingle hashes, as few as its size allows: a document that
+holds enough of an item cannot miss them all. Items are partitioned by size, and each
+size class has a cutoff above which none of its MinHashes lie. A document looks up only
+shingles below the cutoff of a class whose items are small enough to fit into it.
+Documents that share a MinHash with an item are then checked on the shingles themselves.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +61,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, containment: flo
     """Pairs of a document and a benchmark item of which it holds the share ``containment`` or more.
 
     Returns the document id, the item id, ``item_shingles``, ``found_shingles`` and
-    ``containment``. An item at the threshold is missed with a chance of at most
-    (1 - containment) ** hashes_per_item, about 4e-9.
+    ``containment``. No item is missed that has one shingle more than a document may lack among its
+    ``hashes_per_item`` smallest hashes (up to 59 shingles by default); of longer items at the
+    threshold a share of (1 - containment) ** hashes_per_item at most, about 4e-9.
 
     Documents without text and items of fewer than ``width`` words match nothing.
     Rows without an id count as one document and are reported with a null id; rows that
@@ -68,15 +73,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, containment: flo
     items = benchmark.select(F.col(item_col).alias("item"), F.array_distinct(shingle_texts(item_words, width)).alias("shingles"),
                              F.array_sort(F.array_distinct(shingle_hashes(item_words, width))).alias("hashes")) \
         .where(F.size("shingles") > 0).distinct()
-    # Sizes are partitioned by powers of two; the cutoff is the largest MinHash of a class.
-    minima = items.select("item", F.floor(F.log2(F.size("hashes"))).alias("size_class"),
-                          F.slice("hashes", 1, hashes_per_item).alias("minima"))
-    cutoff = minima.groupBy("size_class").agg(F.max(F.element_at("minima", -1)).alias("cutoff")).agg(F.max("cutoff")).first()[0]
-    index = minima.select(F.explode("minima").alias("hash"), "item")
+    # A document with enough of an item lacks at most size - ceil(size * containment) shingles.
+    enough = F.ceil(F.size("hashes") * containment - 1e-9)
+    number = F.least(F.size("hashes") - enough + 1, F.lit(hashes_per_item)).cast("int")
+    minima = items.select("item", F.floor(F.log2(F.size("hashes"))).alias("size_class"), enough.alias("enough"),
+                          F.slice("hashes", F.lit(1), number).alias("minima"))
+    # One row per power of two up to the longest item.
+    classes = minima.groupBy("size_class").agg(F.max(F.element_at("minima", -1)).alias("cutoff"), F.min("enough").alias("enough")).collect()
+    index = minima.select(F.explode("minima").alias("hash"), "item", "enough")
     keyed = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc_key"), F.col(text_col).alias("text"))
-    looked_up = keyed.select("doc_key", plain_words(F.col("text")).alias("words")).select("doc_key", F.explode(shingle_hashes(F.col("words"), width)).alias("hash")) \
-        .where(F.col("hash") <= F.lit(cutoff))
-    candidates = (looked_up.join(_if_small(index, BROADCAST_ROWS), "hash").groupBy("doc_key")
+    hashed = keyed.select("doc_key", plain_words(F.col("text")).alias("words")).select(
+        "doc_key", (F.size("words") - width + 1).alias("size"), F.explode(shingle_hashes(F.col("words"), width)).alias("hash"))
+    below = [(F.col("size") >= c["enough"]) & (F.col("hash") <= c["cutoff"]) for c in classes]
+    looked_up = hashed.where(reduce(or_, below, F.lit(False)))
+    candidates = (looked_up.join(_if_small(index, BROADCAST_ROWS), "hash").where("size >= enough").groupBy("doc_key")
                   .agg(F.collect_set("item").alias("items")))
     # The shingles of a document are made once and compared with each of its candidates.
     texts = (keyed.join(candidates, "doc_key").select("doc_key", "items", plain_words(F.col("text")).alias("words"))

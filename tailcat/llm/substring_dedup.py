@@ -6,12 +6,15 @@ spot, so a passage that fills a third of the corpus still sends one row per
 block and window. A second stage groups the remaining windows, finds the earliest
 occurrence of each and reports the others. Windows are dealt to groups by the
 smallest hash of the half-windows inside them: equal windows meet, and neighbouring
-windows mostly stay together, which keeps the rows few and small. Per document the
+windows mostly stay together, which keeps the rows few and small. A phrase that is common
+in varied surroundings would draw all its windows into one group; groups are therefore
+counted first, and large ones are split by the hash of the whole window. Per document the
 repeated windows then merge into maximal removal intervals.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,23 +64,64 @@ def _window_rows(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes
     ], names=["bucket", "doc_ids", "runs", "starts", "hashes"])
 
 
-def _hash_windows(window: int, buckets: int):
+def _block_windows(ids: np.ndarray, texts: list, window: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """Document, start, hash and bucket of all windows of a block, in the order of document and start."""
+    order = np.argsort(ids, kind="stable")
+    split = [(texts[i] or b"").split() for i in order]
+    lengths = np.array([len(x) for x in split], dtype=np.int64)
+    hashes = hash_words([w for x in split for w in x])
+    if len(hashes) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first_word = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    position = np.arange(len(hashes)) - first_word
+    inside = np.flatnonzero(position + window <= np.repeat(lengths, lengths))
+    value = mix(rolling(hashes, window)[inside])
+    half = (window + 1) // 2
+    anchor = sliding_least(mix(rolling(hashes, half, SECOND_BASE)), window - half + 1)[inside]
+    return np.repeat(ids[order], lengths)[inside], position[inside], value, (mix(anchor) % np.uint64(buckets)).astype(np.int64)
+
+
+def _count_windows(window: int, buckets: int):
+    """Different windows of each block per bucket, which is what the second stage will receive."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in documents_in_blocks(batches, BLOCK_BYTES):
-            order = np.argsort(ids, kind="stable")
-            split = [(texts[i] or b"").split() for i in order]
-            lengths = np.array([len(x) for x in split], dtype=np.int64)
-            hashes = hash_words([w for x in split for w in x])
-            if len(hashes) < window:
+            _, _, value, bucket = _block_windows(ids, texts, window, buckets)
+            found, count = np.unique(bucket[np.unique(value, return_index=True)[1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(count)], names=["bucket", "n"])
+    return run
+
+
+class _Split:
+    """Buckets that hold far more windows than others, each divided into parts by window hash."""
+
+    def __init__(self, large: list[tuple[int, int]], buckets: int):
+        self.bucket = np.array([b for b, _ in large], dtype=np.int64)
+        self.parts = np.array([p for _, p in large], dtype=np.int64)
+        self.first = buckets + np.cumsum(self.parts) - self.parts
+
+    def deal(self, bucket: np.ndarray, value: np.ndarray) -> np.ndarray:
+        if not len(self.bucket):
+            return bucket
+        at = np.minimum(np.searchsorted(self.bucket, bucket), len(self.bucket) - 1)
+        part = (mix(value) % self.parts[at].astype(np.uint64)).astype(np.int64)
+        return np.where(self.bucket[at] == bucket, self.first[at] + part, bucket)
+
+
+def _large_buckets(keyed: DataFrame, window: int, buckets: int, times_average: int = 3) -> _Split:
+    counts = keyed.mapInArrow(_count_windows(window, buckets), "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    average = (counts.agg(F.sum("n")).first()[0] or 0) / buckets + 1
+    # Fewer than one bucket in ``times_average`` can be that large.
+    rows = counts.where(F.col("n") > times_average * average).orderBy("bucket").collect()
+    return _Split([(r["bucket"], math.ceil(r["n"] / average)) for r in rows], buckets)
+
+
+def _hash_windows(window: int, buckets: int, split: _Split):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in documents_in_blocks(batches, BLOCK_BYTES):
+            doc, start, value, bucket = _block_windows(ids, texts, window, buckets)
+            if not len(doc):
                 continue
-            first_word = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            position = np.arange(len(hashes)) - first_word
-            inside = np.flatnonzero(position + window <= np.repeat(lengths, lengths))
-            doc, start = np.repeat(ids[order], lengths)[inside], position[inside]
-            value = mix(rolling(hashes, window)[inside])
-            half = (window + 1) // 2
-            anchor = sliding_least(mix(rolling(hashes, half, SECOND_BASE)), window - half + 1)[inside]
-            bucket = (mix(anchor) % np.uint64(buckets)).astype(np.int64)
+            bucket = split.deal(bucket, value)
             # Windows stand in (document, start) order, so the first of equal hashes is the earliest.
             by_value = np.argsort(value, kind="stable")
             head, size = _runs(value[by_value])
@@ -180,7 +224,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
                         F.col(text_col).alias("text"))
     total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-total // GROUP_BYTES)) | 1
-    windows = keyed.mapInArrow(_hash_windows(window, buckets), _WINDOWS).withColumn("buckets", F.lit(buckets))
+    split = _large_buckets(keyed, window, buckets)
+    windows = keyed.mapInArrow(_hash_windows(window, buckets, split), _WINDOWS).withColumn("buckets", F.lit(buckets))
     repeats = windows.groupBy("bucket").applyInArrow(_later_windows, _REPEATS)
     homed = keyed.withColumn("home", F.pmod("doc_key", F.lit(buckets)))
     cut = homed.groupBy("home").cogroup(repeats.groupBy("home")).applyInArrow(_cut(window), _RESULT)

@@ -8,7 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tailcat.llm import substring_dedup
 from tailcat.llm.components import connected_components
 from tailcat.llm.line_dedup import drop_common_lines
 from tailcat.llm.near_dedup import estimated_similarity, near_duplicates, sketch
@@ -37,6 +39,30 @@ def test_passages_match_brute_force(make_docs, corpus):
         assert sum(s.end - s.start for s in got[key].spans) == sum(gone)
 
 
+def test_a_common_phrase_does_not_fill_one_group(make_docs, monkeypatch):
+    rng = random.Random(2)
+    phrase = " ".join(f"p{i}" for i in range(10))
+    rows = [(i, " ".join([*(str(rng.random()) for _ in range(30)), phrase if i % 3 == 0 else "", *(str(rng.random()) for _ in range(30))]))
+            for i in range(3000)]
+    rows += [(5000 + i, rows[3 * i][1]) for i in range(20)]
+    docs = make_docs(rows)
+    monkeypatch.setattr(substring_dedup, "GROUP_BYTES", 60_000)
+    sizes = []
+    hash_windows = substring_dedup._hash_windows
+
+    def counted(window, buckets, split):
+        keyed = docs.selectExpr("doc_id AS doc_key", "text")
+        groups = keyed.mapInArrow(hash_windows(window, buckets, split), substring_dedup._WINDOWS).groupBy("bucket")
+        sizes.extend(r.n for r in groups.agg(F.sum(F.octet_length("hashes") / 8).alias("n")).collect() if r.n)
+        return hash_windows(window, buckets, split)
+
+    monkeypatch.setattr(substring_dedup, "_hash_windows", counted)
+    got = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
+    assert {k for k, n in got.items() if n} == {5000 + i for i in range(20)}
+    assert all(got[5000 + i] == len(rows[3 * i][1].split()) for i in range(20))
+    assert max(sizes) < 4 * np.mean(sizes)
+
+
 def test_common_lines_match_brute_force(make_docs, corpus):
     got = {r.doc_id: r for r in drop_common_lines(make_docs(corpus)).collect()}
     holders = defaultdict(set)

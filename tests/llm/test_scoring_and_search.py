@@ -62,6 +62,27 @@ def test_benchmark_items_are_found(spark, make_docs):
     assert find_benchmark_items(make_docs(docs), benchmark.limit(0)).count() == 0
 
 
+def test_containment_at_the_threshold_matches_brute_force(spark, make_docs):
+    rng = random.Random(8)
+    items = {i: [f"i{i}w{rng.randrange(50)}x{j}" for j in range(rng.choice([6, 9, 14, 29, 54, 104, 204]))] for i in range(60)}
+    docs = {}
+    for i, words in items.items():
+        size = len(words) - 4
+        for step in (-1, 0, 1):  # one shingle too few, just enough, one more
+            held = min(size, -(-size * 4 // 5) + step)
+            if held > 0:
+                docs[len(docs)] = ["start", *words[:held + 4], *(f"d{len(docs)}o{j}" for j in range(rng.choice([0, 30])))]
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    want = {(d, i) for d, words in docs.items() for i, item in items.items()
+            if 5 * len(shingles(item) & shingles(words)) >= 4 * len(shingles(item))}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    found = find_benchmark_items(make_docs([(d, " ".join(w)) for d, w in docs.items()]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 100
+
+
 def test_neighbours_recall_and_order(spark, sf001):
     rows = read_table(spark, sf001, "embeddings").toPandas()
     vectors, ids = np.stack(rows.embedding).astype(float), rows.vec_id.to_numpy()
