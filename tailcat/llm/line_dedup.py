@@ -32,8 +32,8 @@ def dropped_line_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int
                          text_col: str = "text") -> DataFrame:
     """Per document with lines to drop: ``doc_key`` and ``dropped``, a compressed bitmap.
 
-    The bitmap lists (word, bits) for those groups of 64 lines that lose any: bit b
-    of word w stands for line 64 * w + b. A line goes if its key has ``least_chars``
+    The bitmap is an array of 64-bit words up to the last one with a bit set: bit b of
+    word w stands for line 64 * w + b. A line goes if its key has ``least_chars``
     code points or more, ``least_docs`` documents hold it, and this is not the
     document with the largest id among them.
     """
@@ -55,13 +55,16 @@ def dropped_line_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int
     gone = ranged.join(common, ["hash", "check", "slice"]).where(F.col("doc_key") != F.col("keeper"))
     words = gone.groupBy("doc_key", F.shiftright("line", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, line & 63)")).alias("bits"))
-    return words.groupBy("doc_key").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+    marked = words.groupBy("doc_key").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("marked"))
+    # Words without a bit fill the gaps, so that a line finds its word by number.
+    return marked.select("doc_key", F.flatten(F.transform("marked", lambda own, i: F.concat(
+        F.array_repeat(F.lit(0).cast("bigint"), (own["word"] - F.coalesce(F.get("marked", i - 1)["word"], F.lit(-1)) - 1).cast("int")),
+        F.array(own["bits"])))).alias("dropped"))
 
 
 def is_dropped(dropped: Column, line: Column) -> Column:
     """Whether the bitmap marks the line with this number."""
-    word = F.filter(dropped, lambda w: w["word"] == F.shiftright(line, 6))
-    return F.coalesce(F.getbit(F.get(word, F.lit(0))["bits"], line.bitwiseAND(63)) == 1, F.lit(False))
+    return F.coalesce(F.getbit(F.get(dropped, F.shiftright(line, 6)), line.bitwiseAND(63)) == 1, F.lit(False))
 
 
 def drop_common_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3, id_col: str = "doc_id",
@@ -81,13 +84,13 @@ def drop_common_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
     joined = (docs.select(row, F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc_key"))
               .join(bitmaps, "doc_key", "left"))
     text, dropped = F.col("row")[text_col], F.col("dropped")
-    lines = F.split(text, "\n", -1)
+    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~is_dropped(dropped, i)), "\n")
     return joined.select(
         *[F.when(dropped.isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col("row")[c].alias(c)
           for c in kept_columns],
-        F.coalesce(F.size(lines), F.lit(1)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.aggregate(dropped, F.lit(0), lambda n, w: n + F.bit_count(w["bits"])), F.lit(0))
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.coalesce(F.aggregate(dropped, F.lit(0), lambda n, w: n + F.bit_count(w)), F.lit(0))
         .cast("bigint").alias("n_dropped"), dropped.alias("dropped_lines"))
 
 
