@@ -134,7 +134,8 @@ def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 2000)
             values, sizes = _values(part.column("prefix"))
             keys, size, rest = (np.repeat(part.column(c).to_numpy(), sizes) for c in ("doc_key", "size", "rest"))
-            place = mix(keys.astype(np.uint64) + mix(values) % np.uint64(ORDERS) * BASE)
+            # Few bits, as most elements have one holder and all are moved.
+            place = mix(keys.astype(np.uint64) + mix(values) % np.uint64(ORDERS) * BASE) >> np.uint64(44)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(place.view(np.int64)), pa.array(keys),
                                               pa.array(size), pa.array(rest)], names=["shingle", "place", "doc_key", "size", "rest"])
 
@@ -309,7 +310,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
                                           ["print_a", "print_b"], "doc_key").drop("print_b"), "ngram_classes")
     copies = stored(classes.where("doc_key != first_id").select("doc_key", "print_a"), "copies")
     posted = prefixes.where(linkable).join(copies, ["doc_key", "print_a"], "left_anti").select("doc_key", "size", "rest", "prefix").mapInArrow(_posted, _POST)
-    met = stored(posted.repartitionByRange("shingle", "place").sortWithinPartitions("shingle", "place").mapInArrow(_meetings, _MET), "meetings")
+    met = stored(posted.repartitionByRange("shingle", "place").sortWithinPartitions("shingle", "place", "doc_key").mapInArrow(_meetings, _MET), "meetings")
     join = _Join(keyed, met, percent, width)
     links = join.links(join.neighbours())
     components = connected_components(links)
