@@ -11,9 +11,11 @@ import argparse
 import inspect
 import sys
 
-from tailcat.plans import approx, catalog, countries, exports, models, niche, revisions, segments, trends
+from tailcat.plans import (approx, catalog, cluster_counts, comparisons, countries, distributions, exports, history, models, niche,
+                           publish, recommend, revisions, segments, trends)
 
-MODULES = [segments, catalog, trends, countries, niche, approx, revisions, exports, models]
+MODULES = [segments, comparisons, catalog, trends, distributions, countries, niche, recommend, approx, revisions, history, exports, publish,
+           models, cluster_counts]
 
 
 def jobs() -> dict:
