@@ -11,11 +11,11 @@ import argparse
 import inspect
 import sys
 
-from tailcat.plans import (approx, catalog, cluster_counts, comparisons, countries, distributions, exports, history, models, niche,
-                           publish, recommend, revisions, segments, trends)
+from tailcat.plans import (approx, catalog, cluster_counts, comparisons, countries, distributions, exports, history, missing_genres,
+                           models, niche, publish, recommend, revisions, segments, themes, trends)
 
 MODULES = [segments, comparisons, catalog, trends, distributions, countries, niche, recommend, approx, revisions, history, exports, publish,
-           models, cluster_counts]
+           models, cluster_counts, themes, missing_genres]
 
 
 def jobs() -> dict:

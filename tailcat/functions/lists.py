@@ -8,6 +8,7 @@ The catalog stores lists as delimited text. Three readings occur:
   trimming, so ``'Drama,Comedy'`` stays one piece; only null gives nothing.
 * ``first_country``: the first production country in any of the notations the
   exports use (delimited text, a list literal, or a list of records).
+* ``country_names``: all production countries, in the same notations.
 """
 
 from __future__ import annotations
@@ -84,3 +85,42 @@ def first_country(text) -> Column:
     return (F.when(text.isNull() | (t == "") | (t == "[]"), F.lit(None).cast("string"))
             .when(is_list, listed)
             .otherwise(plain))
+
+
+# Parts of a list literal: quoted text with escapes, a value, a record of named values, a list of one kind of element.
+_TEXT = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+_VALUE = rf"(?:{_TEXT}|[\w.+-]++)"
+_RECORD = rf"\{{\s*+(?:{_TEXT}\s*+:\s*+{_VALUE}\s*+(?:,\s*+|(?=\}})))*+\}}"
+
+
+def _list_of(element: str) -> str:
+    return rf"\A\[\s*+(?:{element}\s*+(?:,\s*+|(?=\])))*+\]\z"
+
+
+def _unquoted(text: Column) -> Column:
+    return F.regexp_replace(F.substring(text, F.lit(2), F.length(text) - 2), r"\\(.)", "$1")
+
+
+def _named_text(record: Column, name: str) -> Column:
+    """The quoted value of this name in a record; null if it is missing, blank or not quoted."""
+    key = rf"""\A['"]{name}['"]\s*:\s*"""
+    fields = F.regexp_extract_all(record, F.lit(rf"{_TEXT}\s*:\s*{_VALUE}"), F.lit(0))
+    value = F.regexp_replace(F.get(F.filter(fields, lambda f: f.rlike(key)), F.lit(0)), key, "")
+    return F.when(value.rlike("""\\A['"]"""), F.nullif(F.trim(_unquoted(value)), F.lit("")))
+
+
+def country_names(text) -> Column:
+    """All production countries of a title as an ``array<string>``, in the order listed.
+
+    Bracketed text is a list of strings or of records, of which each gives its ``name``, or its
+    ``iso_3166_1`` code without one; other bracketed text gives nothing. Any other text is
+    split at commas. Names are trimmed and empty ones left out.
+    """
+    text = _col(text)
+    trimmed = F.trim(text)
+    strings = F.transform(F.regexp_extract_all(trimmed, F.lit(_TEXT), F.lit(0)), lambda t: F.trim(_unquoted(t)))
+    records = F.transform(F.regexp_extract_all(trimmed, F.lit(_RECORD), F.lit(0)),
+                          lambda r: F.coalesce(_named_text(r, "name"), _named_text(r, "iso_3166_1")))
+    listed = (F.when(trimmed.rlike(_list_of(_TEXT)), strings).when(trimmed.rlike(_list_of(_RECORD)), records)
+              .otherwise(_empty()))
+    return F.when(trimmed.startswith("["), F.filter(listed, lambda n: n != "")).otherwise(list_pieces(text))

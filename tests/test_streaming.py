@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tailcat.sources.exports import export_records, file_headers, typed_catalog, with_headers
 from tailcat.streaming.catalog_ingest import ingested_catalog, quarantined_records, run_catalog_ingest
+from tailcat.streaming.head_arrivals import head_arrivals, run_head_arrivals, titles_to_watch
 from tailcat.streaming.hourly_scrapes import run_hourly_scrapes
 from tailcat.streaming.latest_stats import latest_stats_table, run_latest_stats, snapshot_latest_stats
 
@@ -95,3 +96,19 @@ def test_catalog_ingest_takes_each_file_once_across_restarts(spark, scratch_dir)
     batch = typed_catalog(with_headers(export_records(lines), file_headers(lines)))
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     assert got.where(F.col("title") == "Two\nlines").count() == 1
+
+
+def test_a_title_alerts_once_when_it_reaches_the_head(spark, scratch_dir):
+    feed, watch, table, ck = (os.path.join(scratch_dir, x) for x in ("feed", "watch", "table", "ck"))
+    catalog = spark.createDataFrame([(10, 1), (20, 2), (20, None), (30, 5), (40, None), (50, 192)], "id bigint, vote_count bigint")
+    titles_to_watch(catalog).write.parquet(watch)     # the mean is 50
+    schema = spark.createDataFrame([], REV_SCHEMA).schema
+    waves = [[_rev(1, 10, 0, 1, 49), _rev(3, 10, 1, 2, 60), _rev(2, 10, 1, 2, 50), _rev(4, 10, 0, 3, 70), _rev(5, 50, 1, 3, 900), _rev(6, 40, 1, 3, 900)],
+             [_rev(7, 10, 5, 6, 3), _rev(2, 10, 1, 2, 50), _rev(8, 99, 5, 6, 900), _rev(9, 20, 5, 7, None)],   # votes fall, a copy comes again
+             [_rev(10, 10, 0, 8, 80), _rev(11, 20, 2, 9, 51), _rev(12, 20, 1, 9, 52)]]
+    for name, rows in zip("abc", waves):
+        _publish(spark, rows, feed, name)
+        run_head_arrivals(spark, feed, schema, watch, table, ck, max_files_per_trigger=1)
+    run_head_arrivals(spark, feed, schema, watch, table, ck)
+    got = sorted((r.film_id, r.start_votes, r.revision_id, r.vote_count) for r in head_arrivals(spark, table).collect())
+    assert got == [(10, 1, 2, 50), (20, 2, 12, 52)]
