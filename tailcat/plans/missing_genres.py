@@ -41,7 +41,7 @@ def with_traits(rows: DataFrame) -> DataFrame:
         named("company", list_pieces("production_companies")), named("country", country_names("production_countries")))))
 
 
-def fit_genre_model(rows: DataFrame, path: str, most_traits: int = 20_000, least_rows: int = 5, rows_each: int = 50_000) -> None:
+def fit_genre_model(rows: DataFrame, path: str, most_traits: int = 20_000, least_rows: int = 30, rows_each: int = 50_000) -> None:
     """Fit a logistic regression of ``genre`` on ``traits`` and store it at ``path``.
 
     It weighs the ``most_traits`` commonest traits that at least ``least_rows`` rows have. Genres are
@@ -54,7 +54,7 @@ def fit_genre_model(rows: DataFrame, path: str, most_traits: int = 20_000, least
         counts = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=most_traits,
                                  minDF=min(least_rows, size))
         vectorizer = counts.fit(data)
-        regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=100)
+        regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=100)
         model = regression.fit(vectorizer.transform(genres.transform(data)))
     finally:
         data.unpersist()
