@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tailcat.llm._tables import stored
 from tailcat.llm._text import NO_ID
 from tailcat.sources.tables import read_table
 
@@ -43,7 +44,8 @@ def dropped_line_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int
              .where(F.char_length("key") >= least_chars)
              .select("doc_key", "line", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"),
                      F.pmod(F.xxhash64("doc_key"), F.lit(SLICES)).cast("int").alias("slice")))
-    ranged = lines.repartitionByRange("hash", "slice")
+    # Finding the ranges, counting and marking all read the hashes, so the texts are split and hashed once.
+    ranged = stored(lines, "line_hashes").repartitionByRange("hash", "slice")
     run = Window.partitionBy("hash", "check", "slice").orderBy(F.desc("doc_key"), "line")
     previous = F.lag("doc_key").over(run)
     streamed = ranged.withColumn("opens", (previous.isNull() | (previous != F.col("doc_key"))).cast("int"))
