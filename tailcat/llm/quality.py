@@ -64,12 +64,14 @@ def split_lines(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
     return [x for s in split for x in s], np.array([len(s) for s in split], dtype=np.int64)
 
 
-def marginals(score: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def marginals(score: np.ndarray, counts: np.ndarray, moves: np.ndarray,
+              weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
     """Forward-backward over many documents at once.
 
     ``score`` is each line's log-odds of being good, ``moves`` the 2 x 2 scores of
     going from one label to the next. Returns the probability of each line being
     good, the expected number of each move, and the log-partition sum.
+    A move counts as much as the ``weight`` of the line that it leads to, or 1.
     """
     order = np.argsort(-counts, kind="stable")
     begin = (np.cumsum(counts) - counts)[order]
@@ -91,7 +93,8 @@ def marginals(score: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> tuple
     inner[np.cumsum(counts) - counts] = False
     at = np.flatnonzero(inner)
     pair = np.exp(ahead[at - 1][:, :, None] + moves + (label[at] + back[at])[:, None, :] - total[at][:, None, None])
-    return np.exp(both[:, 1]), pair.sum(axis=0), float(total[np.cumsum(counts) - 1].sum())
+    expected = pair.sum(axis=0) if weight is None else np.tensordot(weight[at], pair, axes=1)
+    return np.exp(both[:, 1]), expected, float(total[np.cumsum(counts) - 1].sum())
 
 
 @dataclass
@@ -113,9 +116,9 @@ class LineField:
 
 def fit_line_field(texts: list[bytes | None], labels: np.ndarray, rounds: int = 250, rate: float = 0.05,
                    penalty: float = 1e-4) -> LineField:
-    """Maximize the likelihood of the lines' labels, each line taking that of its document.
+    """Maximize the weighted likelihood of the lines' labels, each line taking that of its document.
 
-    Both labels weigh the same in total, and so do all documents of a label, whatever their length.
+    A document's log-likelihood is divided by its number of lines, and both labels weigh the same in total.
     """
     lines, counts = split_lines(texts)
     starts = np.cumsum(counts) - counts
@@ -128,10 +131,10 @@ def fit_line_field(texts: list[bytes | None], labels: np.ndarray, rounds: int =
     weights, moves = np.zeros(x.shape[1]), np.zeros((2, 2))
     mean, spread = [np.zeros_like(weights), np.zeros_like(moves)], [np.zeros_like(weights), np.zeros_like(moves)]
     inner = ~first
-    same = np.array([[(inner & (y == 0)).sum(), 0], [0, (inner & (y == 1)).sum()]], dtype=np.float64)
+    same = np.diag([weight[inner & (y == 0)].sum(), weight[inner & (y == 1)].sum()])
     for step in range(1, rounds + 1):
-        good, pairs, _ = marginals(x @ weights, counts, moves)
-        slopes = [x.T @ (weight * (y - good)) - penalty * weights, (same - pairs) / max(1, len(lines)) - 0.01 * moves]
+        good, pairs, _ = marginals(x @ weights, counts, moves, weight)
+        slopes = [x.T @ (weight * (y - good)) - penalty * weights, same - pairs - 0.01 * moves]
         for k, (value, slope) in enumerate(zip((weights, moves), slopes)):
             mean[k] = 0.9 * mean[k] + 0.1 * slope
             spread[k] = 0.999 * spread[k] + 0.001 * slope * slope

@@ -20,8 +20,9 @@ def test_marginals_match_enumeration():
     rng = np.random.default_rng(1)
     counts, moves = np.array([3, 1, 4]), rng.normal(size=(2, 2))
     score = rng.normal(size=counts.sum())
-    good, _, total = marginals(score, counts, moves)
-    begin, log_sums = 0, 0.0
+    weight = np.repeat(rng.random(len(counts)), counts)
+    good, expected, total = marginals(score, counts, moves, weight)
+    begin, log_sums, moved = 0, 0.0, np.zeros((2, 2))
     for n in counts:
         weights = {}
         for code in range(2**n):
@@ -30,8 +31,11 @@ def test_marginals_match_enumeration():
         z = sum(weights.values())
         want = [sum(w for y, w in weights.items() if y[i]) / z for i in range(n)]
         assert np.allclose(good[begin:begin + n], want)
+        for y, w in weights.items():
+            for a, b in zip(y, y[1:]):
+                moved[a, b] += weight[begin] * w / z
         begin, log_sums = begin + n, log_sums + np.log(z)
-    assert np.isclose(total, log_sums)
+    assert np.isclose(total, log_sums) and np.allclose(expected, moved)
 
 
 def test_held_out_documents_are_judged_right(spark, sf001):
