@@ -123,3 +123,15 @@ def test_indicator_substring_versus_exact(spark):
     exact = [r.x for r in df.select(indicator(F.col("c"), "Studio 1", "exact").alias("x")).collect()]
     nan = [r.x for r in df.select(indicator(F.col("c"), "an").alias("x")).collect()]
     assert sub == [1.0, 0.0] and exact == [0.0, 0.0] and nan == [0.0, 1.0]
+
+
+def test_matching_items_equal_text_search(spark):
+    from tailcat.operators.features import matching_items, vocabulary
+    # made-up list texts: commas without a space, doubled commas and spaces, repeated rows, no text
+    texts = ["Studio 1, Studio 12", "Studio 12", "a,, b", "a, b", "a,b,  c", ", ", "", None, "an, nan", "b", "b", "x, ,", "a,"]
+    df = spark.createDataFrame([(i % 10, t, t and t[::-1]) for i, t in enumerate(texts)] * 2, "key int, c string, d string")
+    vocab = vocabulary(df, ["c", "d"])
+    want = Counter((r.key, v.feature) for r in df.collect() for v in vocab.collect()
+                   if v["item"] in ("nan" if r[v.list_column] is None else r[v.list_column]))
+    got = Counter((r.key, r.feature) for r in matching_items(df, vocab, ["c", "d"], "key").collect())
+    assert got == want and len(want) > 20
