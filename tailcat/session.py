@@ -38,8 +38,8 @@ def durable_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A session without that setting uses a folder in the SQL warehouse, which all
-    executors share as well.
+    On a single machine without that setting it is a folder in the SQL warehouse. On
+    a cluster the setting is required, as the warehouse may be a local folder there.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -47,6 +47,8 @@ def durable_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)
         return path.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the Spark driver and all executors share")
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tailcat_state"
     spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)

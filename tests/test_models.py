@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tailcat.operators.features import seeded_split, standardize
@@ -107,6 +108,9 @@ def test_one_hot_drops_first_sorted_level(spark):
     out = {r.id: r for r in one_hot(df, ["g"]).collect()}
     assert set(one_hot(df, ["g"]).columns) == {"id", "g_b", "g_c"}
     assert (out[1].g_b, out[1].g_c, out[2].g_b, out[3].g_b, out[4].g_c) == (1, 0, 0, 0, 1)
+    assert set(one_hot(df, ["g"], max_levels=3).columns) == {"id", "g_b", "g_c"}
+    with pytest.raises(ValueError, match="more than 2 levels"):
+        one_hot(df, ["g"], max_levels=2)
 
 
 def test_regression_metrics(spark):
