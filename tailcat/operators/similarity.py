@@ -1,67 +1,105 @@
-"""The most similar sets of each query set, without comparing all pairs."""
+"""The most similar sets of each query set."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailcat.operators.ranking import top_k_per_group
-from tailcat.session import table_path
+# Counters of shared items held at a time while a block is compared.
+COUNTERS = 1_000_000
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    path = table_path(frame.sparkSession, name, run_scoped=True)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+def _best(found: pd.DataFrame, k: int, ties: bool) -> pd.DataFrame:
+    """The ``k`` best rows of each query in ``found``, with all that equal the last of them if ``ties``."""
+    found = found.iloc[np.lexsort((found["place"], -found["similarity"], found["query"]))]
+    rank = found.groupby("query").cumcount()
+    if not ties:
+        return found[rank < k]
+    last = found[rank == k - 1].set_index("query")["similarity"]
+    return found[found["similarity"] >= found["query"].map(last).fillna(0.0)]
 
 
-def most_similar_sets(queries: DataFrame, entries: DataFrame, k: int, slice_rows: int = 50_000) -> DataFrame:
+def _compare(queries: pd.DataFrame, entries: pd.DataFrame, k: int, ties: bool) -> pd.DataFrame:
+    """The best entries of a block for each query of a block.
+
+    Common items are counted through lists of the entries that hold an item. The first
+    entries, a few, give each query a limit that most of the later ones do not reach.
+    """
+    query_size, entry_size = (side["items"].map(len).to_numpy(np.int64) for side in (queries, entries))
+    codes, names = pd.factorize(np.concatenate([*entries["items"], *queries["items"]]))
+    entry_codes, query_codes = np.split(codes, [entry_size.sum()])
+    entry_end, query_end = (np.concatenate([[0], np.cumsum(size)]) for size in (entry_size, query_size))
+    places = entries["place"].to_numpy()
+    best = pd.DataFrame({"query": np.zeros(0, np.int64), "entry": np.zeros(0, np.int64), "place": places[:0],
+                         "shared": np.zeros(0, np.int64), "similarity": np.zeros(0)})
+    least = np.zeros(len(queries))
+    first, width = 0, 100
+    while first < len(entries):
+        last = min(first + width, len(entries))
+        own = entry_codes[entry_end[first]:entry_end[last]]
+        holders = np.repeat(np.arange(last - first), entry_size[first:last])[np.argsort(own, kind="stable")]
+        held = np.bincount(own, minlength=len(names))
+        start = np.cumsum(held) - held
+        new = [best]
+        step = max(1, COUNTERS // (last - first))
+        for low in range(0, len(queries), step):
+            high = min(low + step, len(queries))
+            items = query_codes[query_end[low]:query_end[high]]
+            often = held[items]
+            row = np.repeat(np.arange(high - low) * (last - first), query_size[low:high])
+            at = np.repeat(start[items] - (np.cumsum(often) - often), often) + np.arange(often.sum())
+            shared = np.bincount(np.repeat(row, often) + holders[at], minlength=(high - low) * (last - first)).reshape(high - low, -1)
+            # At least this many items are common to sets of that similarity.
+            enough = np.maximum(np.ceil(least[low:high] * query_size[low:high] - 1e-9), 1).astype(np.int64)
+            query, entry = np.nonzero(shared >= enough[:, None])
+            common, query, entry = shared[query, entry], query + low, entry + first
+            similarity = common / (query_size[query] + entry_size[entry] - common)
+            good = similarity >= least[query]
+            new.append(pd.DataFrame({"query": query[good], "entry": entry[good], "place": places[entry[good]],
+                                     "shared": common[good], "similarity": similarity[good]}))
+        best = _best(pd.concat(new), k, ties)
+        full = best[best.groupby("query").cumcount() == k - 1]
+        least[full["query"]] = full["similarity"]
+        first, width = last, width * 4
+    return pd.DataFrame({"query_id": queries["set_id"].to_numpy()[best["query"]], "entry_id": entries["set_id"].to_numpy()[best["entry"]],
+                         "place": best["place"].to_numpy(), "shared": best["shared"].to_numpy(), "similarity": best["similarity"].to_numpy()})
+
+
+def most_similar_sets(queries: DataFrame, entries: DataFrame, k: int, slice_rows: int = 50_000, query_rows: int = 20_000,
+                      order: str | None = None) -> DataFrame:
     """For each query set, every entry set at least as similar as its ``k``-th best, by the share of common items.
 
     Both inputs have the columns ``set_id`` and ``items`` (distinct, not null). Returns
     ``query_id``, ``entry_id``, ``shared`` and ``similarity`` (shared items by all items of
     either); ties with the ``k``-th are all there, and entries without a common item never.
+    With ``order``, a column of different numbers in ``entries``, the smaller ones win
+    ties and each query has at most ``k`` entries.
 
-    Entries are found through an index by item, a query's rarest items first. Once ``k``
-    entries are known, only a set that shares enough items can still do better, and it must
-    hold one of the query's first items: those that lie further back, usually the frequent
-    ones, are not looked up. The entries of a frequent item are dealt to slices of about
-    ``slice_rows``, so none fills a task.
+    Queries are dealt to blocks of about ``query_rows`` and entries to blocks of about
+    ``slice_rows``; each pair of blocks is compared in one task, from which only its best
+    entries leave. Pairs of sets are never stored or shuffled, however frequent an item is.
     """
-    index = entries.select(F.col("set_id").alias("entry_id"), F.size("items").alias("entry_size"), F.explode("items").alias("item"))
-    holders = index.groupBy("item").agg(F.count("*").alias("holders")).withColumn(
-        "slices", F.ceil(F.col("holders") / slice_rows).cast("int"))
-    index = _stored(index.join(holders, "item").select(
-        "item", F.pmod(F.xxhash64("entry_id"), F.col("slices")).cast("int").alias("slice"), "entry_id", "entry_size"), "set_index")
-    known = queries.select("set_id", F.size("items").alias("size"), F.explode("items").alias("item")).join(holders, "item")
-    ordered = known.groupBy("set_id", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "item", "slices"))).alias("known"))
-    # Items that no entry holds would come first; they take up places, but need no look-up.
-    looked_up = _stored(ordered.select(
-        F.col("set_id").alias("query_id"), "size", (F.col("size") - F.size("known")).alias("unknown"), F.posexplode("known"))
-        .select("query_id", "size", (F.col("pos") + F.col("unknown")).alias("place"), F.col("pos").alias("turn"), "col.item", "col.slices"),
-        "set_lookups")
-    sides = [side.select(F.col("set_id").alias(f"{name}_id"), F.col("items").alias(f"{name}_items"))
-             for side, name in ((queries, "query"), (entries, "entry"))]
-    found = None
-    for first, last in ((0, 1), (1, 3), (3, None)):
-        due = looked_up.where(F.col("turn") >= first) if last is None else looked_up.where(F.col("turn").between(first, last - 1))
-        if found is None:
-            due = due.withColumn("least", F.lit(0.0))
-        else:
-            worst = top_k_per_group(found, ["query_id"], k, [F.col("similarity").desc(), F.col("entry_id").asc()]).where(F.col("rank") == k)
-            due = due.join(worst.select("query_id", F.col("similarity").alias("least")), "query_id", "left").fillna(0.0, ["least"])
-        # At least this many items are common to sets of that similarity.
-        common = F.greatest(F.ceil(F.col("least") * F.col("size") - 1e-9), F.lit(1))
-        due = due.where(F.col("place") <= F.col("size") - common)
-        spread = due.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        fits = F.least("size", "entry_size") >= F.col("least") * F.greatest("size", "entry_size") - 1e-9
-        pairs = spread.join(index, ["item", "slice"]).where(fits).select("query_id", "entry_id", "least").distinct()
-        shared = F.size(F.array_intersect("query_items", "entry_items"))
-        scored = pairs.join(sides[0], "query_id").join(sides[1], "entry_id").select(
-            "query_id", "entry_id", "least", shared.cast("bigint").alias("shared"),
-            (shared / (F.size("query_items") + F.size("entry_items") - shared)).alias("similarity"))
-        better = scored.where(F.col("similarity") >= F.col("least") - 1e-9).drop("least")
-        found = _stored(better if found is None else found.union(better).distinct(), "similar_sets")
-    worst = top_k_per_group(found, ["query_id"], k, [F.col("similarity").desc(), F.col("entry_id").asc()]).where(F.col("rank") == k)
-    limit = worst.select("query_id", F.col("similarity").alias("least"))
-    return found.join(limit, "query_id", "left").where(F.col("least").isNull() | (F.col("similarity") >= F.col("least"))).drop("least")
+    blocks = {"query": max(1, -(-queries.count() // query_rows)), "entry": max(1, -(-entries.count() // slice_rows))}
+    cells = blocks["query"] * blocks["entry"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.where(F.size("items") > 0).select(
+            "*", F.pmod(F.xxhash64("set_id"), F.lit(blocks[own])).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(f"{other}_block")).repartition(
+                cells, "query_block", "entry_block").groupBy("query_block", "entry_block")
+
+    placed = entries.select("set_id", "items", (F.col(order) if order else F.lit(0)).cast("bigint").alias("place"))
+    ties = order is None
+
+    def compare(query_block: pd.DataFrame, entry_block: pd.DataFrame) -> pd.DataFrame:
+        if query_block.empty or entry_block.empty:
+            return pd.DataFrame({"query_id": [], "entry_id": [], "place": [], "shared": [], "similarity": []})
+        return _compare(query_block, entry_block, k, ties)
+
+    kinds = {side: frame.schema["set_id"].dataType.simpleString() for side, frame in (("query", queries), ("entry", entries))}
+    found = dealt(queries.select("set_id", "items"), "query", "entry").cogroup(dealt(placed, "entry", "query")).applyInPandas(
+        compare, f"query_id {kinds['query']}, entry_id {kinds['entry']}, place bigint, shared bigint, similarity double")
+    own = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), *([] if ties else ["place"]))
+    return found.withColumn("rank", (F.rank() if ties else F.row_number()).over(own)).where(F.col("rank") <= k).drop("rank", "place")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tailcat.functions import list_pieces
 from tailcat.functions.numbers import nan_to_null
-from tailcat.operators.ranking import top_k_per_group
+from tailcat.operators.ranking import global_row_number, top_k_per_group
 from tailcat.operators.segments import mean_cut, niche_filter
 from tailcat.operators.similarity import most_similar_sets
+from tailcat.session import table_path
 from tailcat.sources.tables import films
 
 
@@ -27,15 +28,21 @@ def niche_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
     Titles with the same phrases are alike to any other title. Head titles therefore take
     part once for each set of phrases, and of the niche titles with one set only the ``k``
-    best rated ones, as no other can be among the first ``k``.
+    best rated ones, as no other can be among the first ``k``. Among equally similar sets
+    those with the best title come first, so ``k`` sets hold all titles wanted.
     """
     catalog = films(spark, data_dir)
     cut = mean_cut(catalog, "vote_count")
     # Phrases hold no commas, so the joined text tells sets apart.
     titles = titles_with_phrases(catalog).where(F.size("items") > 0).withColumn("set_id", F.md5(F.array_join("items", ",")))
-    head = titles.where(F.col("vote_count") >= cut)
-    niche = top_k_per_group(niche_filter(titles, cut=cut), ["set_id"], k, [F.col("vote_average").desc_nulls_last(), F.col("id").asc()])
-    similar = most_similar_sets(head.select("set_id", "items").distinct(), niche.select("set_id", "items").distinct(), k)
+    path = table_path(spark, "titles_with_phrases", run_scoped=True)
+    titles.withColumn("cut", cut).where(F.col("vote_count") >= F.least(F.lit(20), F.col("cut"))).write.parquet(path)
+    titles = spark.read.parquet(path)
+    head = titles.where(F.col("vote_count") >= F.col("cut"))
+    by_rating = [F.col("vote_average").desc_nulls_last(), F.col("id").asc()]
+    niche = top_k_per_group(niche_filter(titles, cut=F.col("cut")), ["set_id"], k, by_rating)
+    leaders = global_row_number(niche.where(F.col("rank") == 1).select("set_id", "items", "vote_average", "id"), by_rating, "place")
+    similar = most_similar_sets(head.select("set_id", "items").distinct(), leaders, k, order="place")
     members = niche.select(F.col("set_id").alias("entry_id"), F.col("id").alias("niche_id"), "vote_average")
     order = [F.col("similarity").desc(), F.col("vote_average").desc_nulls_last(), F.col("niche_id").asc()]
     best = top_k_per_group(similar.join(members, "entry_id"), ["query_id"], k, order)

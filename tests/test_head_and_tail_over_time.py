@@ -35,6 +35,16 @@ def test_similar_sets_match_brute_force(spark):
         assert got[name] == {e: v for e, v in scored.items() if v[1] >= limit}
 
 
+def test_ordered_similar_sets_are_few_whatever_the_ties(spark):
+    # Every set holds the same two items and one of its own: all are equally similar.
+    entries = [(f"e{i}", ["a", "b", f"own {i}"], 2 * i + 1) for i in range(900)]
+    tables = spark.createDataFrame([(f"q{i}", ["a", "b"]) for i in range(30)], "set_id string, items array<string>"), \
+        spark.createDataFrame(entries[::-1], "set_id string, items array<string>, place bigint")
+    got = most_similar_sets(*tables, 3, slice_rows=200, query_rows=7, order="place").collect()
+    assert sorted((r.query_id, r.entry_id, r.shared) for r in got) == sorted((f"q{i}", f"e{j}", 2) for i in range(30) for j in range(3))
+    assert len(most_similar_sets(*tables, 3, slice_rows=200, query_rows=7).collect()) == 30 * 900
+
+
 def test_niche_titles_are_ranked_by_similarity_then_rating(spark):
     rows = [film_row(id=1, vote_count=10_000, keywords="Ghost, sea,ghost"), film_row(id=2, vote_count=10_000, keywords="[]"),
             *[film_row(id=10 + i, vote_count=30, runtime=90, vote_average=float(i), keywords="sea, ghost") for i in range(7)],
