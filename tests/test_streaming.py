@@ -12,6 +12,7 @@ from tailcat.streaming.catalog_ingest import ingested_catalog, quarantined_recor
 from tailcat.streaming.head_arrivals import head_arrivals, run_head_arrivals, titles_to_watch
 from tailcat.streaming.hourly_scrapes import run_hourly_scrapes
 from tailcat.streaming.latest_stats import latest_stats_table, run_latest_stats, snapshot_latest_stats
+from tailcat.streaming.versioned_sink import committed_batches
 
 REV_SCHEMA = ("revision_id bigint, film_id bigint, scraped_at timestamp, loaded_at timestamp, vote_count bigint, "
               "vote_average double, popularity double, source string")
@@ -98,6 +99,16 @@ def test_catalog_ingest_takes_each_file_once_across_restarts(spark, scratch_dir)
     assert got.where(F.col("title") == "Two\nlines").count() == 1
 
 
+def test_small_files_share_a_batch(spark, scratch_dir):
+    watch, table, bad, ck = (os.path.join(scratch_dir, x) for x in ("watch", "table", "bad", "ck"))
+    os.makedirs(watch)
+    for i in range(12):     # made-up export files
+        _write(watch, f"{i}.csv", [HEADER, f"{i},Title,1.0"])
+    run_catalog_ingest(spark, watch, table, bad, ck, max_bytes_per_trigger=1_000_000)
+    assert sorted(r.id for r in ingested_catalog(spark, table).collect()) == list(range(12))
+    assert len(committed_batches(spark, table)) == 1
+
+
 def test_a_title_alerts_once_when_it_reaches_the_head(spark, scratch_dir):
     feed, watch, table, ck = (os.path.join(scratch_dir, x) for x in ("feed", "watch", "table", "ck"))
     catalog = spark.createDataFrame([(10, 1), (20, 2), (20, None), (30, 5), (40, None), (50, 192)], "id bigint, vote_count bigint")
