@@ -41,14 +41,23 @@ def with_traits(rows: DataFrame) -> DataFrame:
         named("company", list_pieces("production_companies")), named("country", country_names("production_countries")))))
 
 
-def fit_genre_model(rows: DataFrame, path: str, most_traits: int = 20_000, least_rows: int = 30, rows_each: int = 50_000) -> None:
+def fit_parts(rows: int, rows_each: int = 1_000_000, least: int = 8) -> int:
+    """Number of parts that the rows of a fit are dealt to.
+
+    In every step of the fit each part shuffles a sum for each weight, some megabytes, so
+    parts are large: the sums stay few beside the rows they stand for.
+    """
+    return max(least, -(-rows // rows_each))
+
+
+def fit_genre_model(rows: DataFrame, path: str, most_traits: int = 20_000, least_rows: int = 30) -> None:
     """Fit a logistic regression of ``genre`` on ``traits`` and store it at ``path``.
 
     It weighs the ``most_traits`` commonest traits that at least ``least_rows`` rows have. Genres are
     taken for a short list of names, as the model holds a weight for each genre and trait.
     """
     size = rows.count()
-    data = rows.select("genre", "traits").repartition(max(8, -(-size // rows_each)), "traits", "genre").persist(StorageLevel.MEMORY_AND_DISK)
+    data = rows.select("genre", "traits").repartition(fit_parts(size), "traits", "genre").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         genres = StringIndexer(inputCol="genre", outputCol="label").fit(data)
         counts = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=most_traits,

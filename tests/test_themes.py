@@ -114,6 +114,10 @@ def test_a_phrase_that_marks_a_genre_predicts_it(spark):
     assert bare[0] == bare[1] and bare[0].genre == "Genre 0"
 
 
+def test_a_genre_fit_has_few_parts():
+    assert [missing_genres.fit_parts(n) for n in (0, 8_000_000, 40_000_000)] == [8, 8, 40]
+
+
 def test_genres_need_something_to_learn_from(spark):
     assert missing_genres.missing_genre_predictions(spark, films_dir(spark, [film_row(id=1), film_row(id=2, genres="[]")])).count() == 0
     one = missing_genres.missing_genre_predictions(spark, films_dir(spark, [film_row(id=1), film_row(id=2, genres="War")]))
