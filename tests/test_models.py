@@ -65,6 +65,15 @@ def test_forest_finds_a_planted_signal(spark):
     assert ((preds.actual - preds.predicted) ** 2).mean() < preds.actual.var()
 
 
+def test_clusters_of_fewer_different_titles_than_clusters(spark):
+    data = films_dir(spark, [film_row(id=i, title="t", popularity=1.0 + i % 2, vote_average=5.0, vote_count=3, runtime=90) for i in range(6)])
+    assert sorted((r.cluster, r.titles, r.mean_popularity) for r in models.cluster_profile(spark, data).collect()) == [(0, 3, 1.0), (1, 3, 2.0)]
+    jobs = spark.sparkContext.statusTracker()
+    before = max(jobs.getJobIdsForGroup(None))
+    models.cluster_profile(spark, data).collect()
+    assert max(jobs.getJobIdsForGroup(None)) - before < 50     # all starts share their passes over the rows
+
+
 def test_seeded_split_fraction_and_stability(spark):
     df = spark.createDataFrame([(i, f"t{i % 97}") for i in range(20000)], "id long, title string")
     a = seeded_split(df, ["id", "title"], 42)
