@@ -53,7 +53,7 @@ def _compare(queries: pd.DataFrame, entries: pd.DataFrame, k: int, ties: bool) -
             shared = np.bincount(np.repeat(row, often) + holders[at], minlength=(high - low) * (last - first)).reshape(high - low, -1)
             # At least this many items are common to sets of that similarity.
             enough = np.maximum(np.ceil(least[low:high] * query_size[low:high] - 1e-9), 1).astype(np.int64)
-            query, entry = np.nonzero(shared >= enough[:, None])
+            query, entry = np.divmod(np.flatnonzero(shared >= enough[:, None]), last - first)
             common, query, entry = shared[query, entry], query + low, entry + first
             similarity = common / (query_size[query] + entry_size[entry] - common)
             good = similarity >= least[query]

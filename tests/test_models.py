@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tailcat.operators.features import seeded_split, standardize
+from tailcat.operators.forest import _draws, fit_forest
 from tailcat.plans import models
 from helpers import film_row, films_dir
 
@@ -74,6 +76,24 @@ def test_clusters_of_fewer_different_titles_than_clusters(spark):
     assert max(jobs.getJobIdsForGroup(None)) - before < 50     # all starts share their passes over the rows
 
 
+def test_forest_splits_like_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(i, float(rng.randint(0, 9)), sorted(rng.sample(range(5), rng.randint(0, 3)))) for i in range(400)]
+    rows = [(key, x, present, x + 7.0 * (3 in present)) for key, x, present in rows]
+    data = spark.createDataFrame(rows, "key bigint, x double, present array<int>, label double")
+    nodes = fit_forest(data, ["x"], 5, trees=3, max_depth=2)
+    drawn = _draws(np.array([r[0] for r in rows]), 3)
+    label, table = np.array([r[3] for r in rows]), np.array([[r[1], *[float(i in r[2]) for i in range(5)]] for r in rows])
+    def error(at, weight):
+        return (weight[at] * (label[at] - np.average(label[at], weights=weight[at])) ** 2).sum() if weight[at].sum() else 0.0
+    for tree in range(3):
+        weight, root = drawn[:, tree], nodes[(nodes.tree == tree) & (nodes.node == 1)].iloc[0]
+        gains = {(f, c): error(label > -1, weight) - error(table[:, f] <= c, weight) - error(table[:, f] > c, weight)
+                 for f in range(6) for c in ({0.5} if f else set(range(9)))}
+        best = max(gains, key=gains.get)
+        assert (root.feature, root.threshold) == best and math.isclose(root.gain, gains[best], rel_tol=1e-9)
+
+
 def test_seeded_split_fraction_and_stability(spark):
     df = spark.createDataFrame([(i, f"t{i % 97}") for i in range(20000)], "id long, title string")
     a = seeded_split(df, ["id", "title"], 42)
