@@ -7,14 +7,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tailcat.operators.features import seeded_split, standardize
-from tailcat.operators.forest import _draws, fit_forest
+from tailcat.operators.forest import _draws, fit_forest, forest_importances
 from tailcat.plans import models
 from helpers import film_row, films_dir
 
+NODE_COLUMNS = ["tree", "node", "feature", "threshold", "gain", "value"]
+
 
 def test_standardize_population_std(spark):
     df = spark.createDataFrame([(0.0, 1.0), (5.0, 1.0), (10.0, 1.0)], "a double, b double")
@@ -94,6 +97,11 @@ def test_forest_splits_like_brute_force(spark):
         assert (root.feature, root.threshold) == best and math.isclose(root.gain, gains[best], rel_tol=1e-9)
 
 
+def test_importances_are_shares_of_each_tree():
+    nodes = pd.DataFrame([(0, 1, 0, 1.5, 3.0, 3.0), (0, 2, 1, 0.5, 1.0, 2.0), (1, 1, 0, 1.5, 5.0, 3.0), (2, 1, -1, 0.0, 0.0, 3.0)], columns=NODE_COLUMNS)
+    assert forest_importances(nodes, 3).tolist() == [0.875, 0.125, 0.0]
+
+
 def test_seeded_split_fraction_and_stability(spark):
     df = spark.createDataFrame([(i, f"t{i % 97}") for i in range(20000)], "id long, title string")
     a = seeded_split(df, ["id", "title"], 42)
