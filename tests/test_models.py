@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailcat.operators.features import seeded_split, standardize
-from tailcat.operators.forest import _draws, fit_forest, forest_importances
+from tailcat.operators.forest import _draws, fit_forest, forest_importances, forest_prediction
 from tailcat.plans import models
 from helpers import film_row, films_dir
 
@@ -102,6 +102,13 @@ def test_importances_are_shares_of_each_tree():
     assert forest_importances(nodes, 3).tolist() == [0.875, 0.125, 0.0]
 
 
+def test_a_stored_forest_predicts_the_mean_of_its_trees(spark):
+    nodes = pd.DataFrame([(0, 1, 0, 1.5, 1.0, 3.0), (0, 2, -1, 0.0, 0.0, 2.0), (0, 3, 1, 0.5, 1.0, 4.0), (0, 6, -1, 0.0, 0.0, 3.0),
+                          (0, 7, -1, 0.0, 0.0, 8.0), (1, 1, -1, 0.0, 0.0, 6.0)], columns=NODE_COLUMNS)
+    rows = spark.createDataFrame([(1.5, [0]), (2.0, []), (2.0, [0])], "x double, present array<int>")
+    assert [r.p for r in rows.select(forest_prediction(nodes, ["x"], 1).alias("p")).collect()] == [4.0, 4.5, 7.0]
+
+
 def test_seeded_split_fraction_and_stability(spark):
     df = spark.createDataFrame([(i, f"t{i % 97}") for i in range(20000)], "id long, title string")
     a = seeded_split(df, ["id", "title"], 42)
