@@ -19,9 +19,9 @@ DRAWN = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1)) for n in range(12)]
 NODES = "tree int, node int, feature int, threshold double, gain double, value double"
 
 
-def _draws(keys: np.ndarray, trees: int) -> np.ndarray:
-    """How often each tree draws each row, from the row's key."""
-    x = keys.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, trees + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _draws(keys: np.ndarray, trees: int, first: int = 0) -> np.ndarray:
+    """How often each tree from ``first`` up to ``trees`` draws each row, from the row's key."""
+    x = keys.astype(np.int64).view(np.uint64)[:, None] + np.arange(first + 1, trees + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return np.searchsorted(DRAWN, (x >> np.uint64(11)) / 2.0**53, side="right").astype(np.float64)
@@ -37,6 +37,26 @@ def _values(numbers: np.ndarray, present: pd.Series, indicators: int) -> tuple[n
     return table, row, item
 
 
+def _table_of_bins(bins: np.ndarray, row: np.ndarray, item: np.ndarray, indicators: int) -> np.ndarray:
+    """One line per feature: the bins of each number, then 0 or 1 for each indicator."""
+    table = np.zeros((len(bins) + indicators, bins.shape[1]), np.int16)
+    table[:len(bins)] = bins
+    table[len(bins) + item, row] = 1
+    return table
+
+
+def _at_level(table: np.ndarray, rows: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the rows that get through ``level`` splits of one tree, and the nodes that they reach."""
+    node = np.ones(len(rows), np.int64)
+    for _ in range(level):
+        by = feature.take(node, mode="clip")
+        if by.min(initial=0) < 0:
+            goes_on = np.flatnonzero(by >= 0)
+            rows, node, by = rows.take(goes_on), node.take(goes_on), by.take(goes_on)
+        node = 2 * node + (table.take(by * table.shape[1] + rows, mode="clip") > cut.take(node, mode="clip"))
+    return rows, node
+
+
 def _reached(table: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
     """The node of each row in each tree after ``levels`` splits; node n has the children 2n and 2n + 1."""
     first_node, first_value = np.arange(len(feature))[None] * feature.shape[1], np.arange(len(table))[:, None] * table.shape[1]
@@ -76,22 +96,38 @@ def fit_forest(rows: DataFrame, numbers: Sequence[str], indicators: int, trees:
     for level in range(max_depth):
         feature, threshold, _ = _arrays(nodes)
         first = 2**level
+        # A number is above a threshold where its bin is above the threshold's.
+        cut = np.zeros(feature.shape, np.int64)
+        for i, e in enumerate(edges):
+            cut[feature == i] = np.searchsorted(e, threshold[feature == i])
 
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros((trees, 2, first * width))
             for batch in batches:
-                own = batch[list(numbers)].to_numpy(np.float64)
-                table, row, item = _values(own, batch["present"], indicators)
-                row = np.concatenate([np.tile(np.arange(len(own)), len(edges)), row])
-                place = np.concatenate([*[b + np.searchsorted(e, x) for b, e, x in zip(begin, edges, own.T)], begin[-1] + item])
-                reached, drawn = _reached(table, feature, threshold, level), _draws(batch["key"].to_numpy(), trees)
-                drawn[reached < first] = 0.0
-                reached, drawn = np.ascontiguousarray(np.maximum(reached - first, 0).T * width), np.ascontiguousarray(drawn.T)
-                label = batch["label"].to_numpy()
+                bins_in = np.stack([np.searchsorted(e, batch[n].to_numpy(np.float64)) for n, e in zip(numbers, edges)])
+                size, own = len(batch), bins_in.size
+                row = np.repeat(np.arange(size), batch["present"].map(len))
+                item = np.concatenate([*batch["present"], []]).astype(np.int64)
+                table = _table_of_bins(bins_in, row, item, indicators)
+                place = np.concatenate([(bins_in + begin[:-1, None]).ravel(), begin[-1] + item])
+                keys, label = batch["key"].to_numpy(), batch["label"].to_numpy()
+
+                def spread(x: np.ndarray) -> np.ndarray:
+                    """A row's value for each of its numbers and indicators."""
+                    out = np.empty(len(place), x.dtype)
+                    out[:own].reshape(-1, size)[:] = x
+                    x.take(row, out=out[own:], mode="clip")
+                    return out
+
+                # One tree after the other, so that its few values per row stay in the processor's cache.
                 for tree in range(trees):
-                    at, often = reached[tree][row] + place, drawn[tree]
-                    total[tree, 0] += np.bincount(at, often[row], first * width)
-                    total[tree, 1] += np.bincount(at, (often * label)[row], first * width)
+                    drawn = _draws(keys, tree + 1, tree)[:, 0]
+                    rows_in, node = _at_level(table, np.flatnonzero(drawn), feature[tree], cut[tree], level)
+                    start, often = np.zeros(size, np.int64), np.zeros(size)
+                    start[rows_in], often[rows_in] = (node - first) * width, drawn[rows_in]
+                    at = spread(start) + place
+                    total[tree, 0] += np.bincount(at, spread(often), first * width)
+                    total[tree, 1] += np.bincount(at, spread(often * label), first * width)
             if total.any():
                 yield pd.DataFrame({"tree": np.arange(trees), "sums": [t.tobytes() for t in total]})
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailcat.operators.features import seeded_split, standardize
-from tailcat.operators.forest import _draws, fit_forest, forest_importances, forest_prediction
+from tailcat.operators.forest import _at_level, _draws, _table_of_bins, fit_forest, forest_importances, forest_prediction
 from tailcat.plans import models
 from helpers import film_row, films_dir
 
@@ -97,6 +97,13 @@ def test_forest_splits_like_brute_force(spark):
         assert (root.feature, root.threshold) == best and math.isclose(root.gain, gains[best], rel_tol=1e-9)
 
 
+def test_rows_reach_their_nodes_by_the_bins_of_their_numbers():
+    table = _table_of_bins(np.array([[0, 1, 2, 3]]), np.array([1, 3]), np.array([0, 0]), 1)
+    feature, cut = np.array([-1, 0, -1, 1, -1, -1, -1, -1]), np.array([0, 0, 0, 0, 0, 0, 0, 0])
+    assert [x.tolist() for x in _at_level(table, np.arange(4), feature, cut, 1)] == [[0, 1, 2, 3], [2, 3, 3, 3]]
+    assert [x.tolist() for x in _at_level(table, np.arange(4), feature, cut, 2)] == [[1, 2, 3], [7, 6, 7]]
+
+
 def test_importances_are_shares_of_each_tree():
     nodes = pd.DataFrame([(0, 1, 0, 1.5, 3.0, 3.0), (0, 2, 1, 0.5, 1.0, 2.0), (1, 1, 0, 1.5, 5.0, 3.0), (2, 1, -1, 0.0, 0.0, 3.0)], columns=NODE_COLUMNS)
     assert forest_importances(nodes, 3).tolist() == [0.875, 0.125, 0.0]
