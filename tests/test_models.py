@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tailcat.operators.features import seeded_split, standardize
+from tailcat.operators.features import indicator, items_in_lists, seeded_split, standardize
 from tailcat.operators.forest import _at_level, _draws, _table_of_bins, fit_forest, forest_importances, forest_prediction
 from tailcat.plans import models
 from helpers import film_row, films_dir
@@ -104,6 +104,16 @@ def test_rows_reach_their_nodes_by_the_bins_of_their_numbers():
     assert [x.tolist() for x in _at_level(table, np.arange(4), feature, cut, 2)] == [[1, 2, 3], [7, 6, 7]]
 
 
+def test_items_are_found_in_list_texts_as_by_a_search_for_each(spark):
+    texts = ["Studio 12, Studio 1,", "a,b, c", "Studio 1, nan", None, "", "b, Studio 2"]
+    rows = spark.createDataFrame([(t, t and t[::-1]) for t in texts], "x string, y string")
+    items = [("x", "Studio 1"), ("x", "Studio 1,"), ("x", "a,b"), ("y", "an"), ("x", "an"), ("y", "b"), ("x", "b")]
+    each = F.array_compact(F.array(*[F.when(indicator(F.col(c), item) == 1.0, F.lit(i)) for i, (c, item) in enumerate(items)]))
+    got = rows.select(items_in_lists(items, ["x", "y"]).alias("found"), each.alias("each")).collect()
+    assert [r.found for r in got] == [r.each for r in got] and any(r.found for r in got)
+    assert rows.select(items_in_lists([], ["x", "y"]).alias("found")).first().found == []
+
+
 def test_importances_are_shares_of_each_tree():
     nodes = pd.DataFrame([(0, 1, 0, 1.5, 3.0, 3.0), (0, 2, 1, 0.5, 1.0, 2.0), (1, 1, 0, 1.5, 5.0, 3.0), (2, 1, -1, 0.0, 0.0, 3.0)], columns=NODE_COLUMNS)
     assert forest_importances(nodes, 3).tolist() == [0.875, 0.125, 0.0]
