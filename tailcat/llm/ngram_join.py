@@ -9,7 +9,8 @@ checked on the full sets, which pays off for documents whose rare n-grams are no
 No step lists all pairs of a group. Documents that follow each other under an n-gram are
 checked first, in several orders, which joins most members of a group of near copies.
 After that only documents of different groups are still compared, and n-grams with the
-same holders are compared once, with their number as weight.
+same holders are compared once, with their number as weight. Of the pairs between two
+groups, those that share most are checked first: if one is linked, the others are not needed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailcat.llm._groups import with_first_of_equals
@@ -208,14 +209,15 @@ def _candidates(percent: int, bins: int, at_once: int = 2_000_000):
 
 
 def _enough(table: pa.Table) -> pa.Table:
-    """The pairs of a bin that share as many posted elements as a link needs."""
+    """The pairs of a bin that share as many posted elements as a link needs, and how many more they share."""
     a, b, need, weight = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in
                           (("a", np.int64), ("b", np.int64), ("need", np.int32), ("weight", np.int32)))
     order = np.lexsort((b, a))
     a, b, need, weight = a[order], b[order], need[order], weight[order].astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-    enough = first[np.add.reduceat(weight, first) >= need[first]]
-    return pa.table({"a": a[enough], "b": b[enough]})
+    spare = np.add.reduceat(weight, first) - need[first]
+    enough = first[spare >= 0]
+    return pa.table({"a": a[enough], "b": b[enough], "spare": spare[spare >= 0]})
 
 
 def _linked(percent: int):
@@ -285,7 +287,26 @@ class _Join:
         cells = dealt(rows.where("component != main"), True).union(dealt(rows, False))
         binned = cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(
             _candidates(self.percent, tasks), "bin bigint, a binary, b binary, need binary, weight binary")
-        return binned.groupBy("bin").applyInArrow(_enough, _PAIRS)
+        return binned.groupBy("bin").applyInArrow(_enough, f"{_PAIRS}, spare bigint")
+
+    def links_between(self, components: DataFrame, first_pairs: int = 32) -> DataFrame:
+        """Links that join different components: through a few promising pairs of each two, then through all pairs of those still apart."""
+        pairs = self.between_groups(components)
+        for side in "ab":
+            label = components.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+            pairs = pairs.join(label, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+        pairs = stored(pairs.select("a", "b", "spare", F.least("group_a", "group_b").alias("low"), F.greatest("group_a", "group_b").alias("high")), "rivals")
+        if pairs.isEmpty():
+            return pairs.select("a", "b")
+        place = F.row_number().over(Window.partitionBy("low", "high").orderBy(F.desc("spare"), "a", "b"))
+        best = stored(pairs.withColumn("place", place).where(F.col("place") <= first_pairs).select("low", "high", "a", "b"), "best_pairs")
+        first = self.links(best.select("a", "b"))
+        joined = connected_components(best.join(first, ["a", "b"]).select(F.col("low").alias("a"), F.col("high").alias("b")))
+        apart = best.select("low", "high").distinct()
+        for side in ("low", "high"):
+            apart = apart.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_now")), side, "left")
+        apart = apart.where(F.coalesce("low_now", "low") != F.coalesce("high_now", "high"))
+        return first.union(self.links(pairs.join(apart, ["low", "high"], "left_semi").join(best, ["a", "b"], "left_anti").select("a", "b")))
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -314,7 +335,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     join = _Join(keyed, met, percent, width)
     links = join.links(join.neighbours())
     components = connected_components(links)
-    more = join.links(join.between_groups(components))
+    more = join.links_between(components)
     if not more.isEmpty():
         components = connected_components(links.union(more))
     named = (classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")

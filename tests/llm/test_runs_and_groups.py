@@ -131,6 +131,16 @@ def test_groups_do_not_depend_on_blocks_or_first_links(make_docs, monkeypatch):
     assert got == _groups(rows, 80)
 
 
+def test_a_large_group_is_not_compared_in_full_with_each_of_its_late_members(make_docs, monkeypatch):
+    rows = list(enumerate(_template_copies(random.Random(3), 330, [1])))
+    checked, links = [], ngram_join._Join.links
+    # 300 copies are joined at first, 30 are not; each of those could be linked with all others.
+    monkeypatch.setattr(ngram_join._Join, "neighbours", lambda self: self.met.sparkSession.range(299).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+    monkeypatch.setattr(ngram_join._Join, "links", lambda self, pairs: checked.append(pairs.count()) or links(self, pairs))
+    got = {r.component_id for r in similar_groups(make_docs(rows)).collect()}
+    assert got == {0} and sum(checked) < 2000
+
+
 def _clusters(rows, k, rounds):
     vectors = np.array([[int(np.floor(64 * x)) for x in v] for _, v in rows])
     order = sorted(range(len(rows)), key=lambda i: (rows[i][0], vectors[i].tolist()))[:k]
