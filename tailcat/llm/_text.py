@@ -93,8 +93,9 @@ def documents_in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) ->
     is a block of its own.
     """
     ids, texts, size = [], [], 0
-    for batch in batches:
-        for key, text in zip(int_ids(batch.column(0)).tolist(), binary_texts(batch.column(1))):
+    # A batch may hold thousands of long texts, so only some of its rows are copied at a time.
+    for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+        for key, text in zip(int_ids(part.column(0)).tolist(), binary_texts(part.column(1))):
             ids.append(key)
             texts.append(text)
             size += len(text or b"")

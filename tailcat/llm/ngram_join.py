@@ -31,7 +31,8 @@ from tailcat.llm.components import connected_components
 from tailcat.llm.near_dedup import shingle_sets
 from tailcat.sources.tables import read_table
 
-BLOCK_BYTES = 12_000_000
+# Bytes of text whose words a task holds at once, each as an object of several times its length.
+BLOCK_BYTES = 3_000_000
 # Size of the table of n-gram frequencies, whatever the corpus; n-grams of a slot are counted together.
 SLOTS = 1 << 20
 # Most elements by which a prefix is lengthened, and orders in which neighbours are paired.
@@ -177,7 +178,7 @@ def _needed(size_a, size_b, rest_a, rest_b, percent: int):
     return percent * (size_a + size_b) / (100 + percent) - np.maximum(rest_a, rest_b)
 
 
-def _candidates(percent: int, bins: int, at_once: int = 2_000_000):
+def _candidates(percent: int, bins: int, at_once: int = 500_000):
     """Pairs of documents that meet in a cell, from different groups and of fitting sizes, dealt to bins by pair."""
     def run(table: pa.Table) -> pa.Table:
         left, right = (table.filter(m) for m in (table["is_left"], pc.invert(table["is_left"])))

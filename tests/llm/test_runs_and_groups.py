@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +168,16 @@ def test_clusters_match_measuring_every_distance(spark):
     labels, centroids = cluster_vectors(table.where("vec_id < 2"), F.col("id"), k=7, width=4)
     assert sorted(r.cluster for r in labels.collect()) == [0, 1] and len(centroids) == 2
     assert cluster_vectors(table.limit(0), F.col("id"), width=4)[0].count() == 0
+
+
+def test_sets_of_a_long_batch_are_made_in_little_memory():
+    text = " ".join(map(str, range(100_000, 102_000)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(900)), "text": [text] * 900})
+    tracemalloc.start()
+    try:
+        rows = sum(made.num_rows for made in ngram_join._sets(5)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 900
+    assert peak < 8 * batch.nbytes
