@@ -97,6 +97,29 @@ def test_forest_splits_like_brute_force(spark):
         assert (root.feature, root.threshold) == best and math.isclose(root.gain, gains[best], rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("size", [3, 500])
+def test_forest_sums_every_node_exactly_in_any_order(spark, size):
+    rng = random.Random(6)
+    rows = [(key, float(rng.randint(0, 9)), sorted(rng.sample(range(5), rng.randint(0, 3))), rng.randint(1, 99) / 10) for key in range(size)]
+    schema = "key bigint, x double, present array<int>, label double"
+    nodes, again = (fit_forest(spark.createDataFrame(r, schema).repartition(n), ["x"], 5, trees=6, max_depth=5) for r, n in ((rows, 1), (rows[::-1], 3)))
+    pd.testing.assert_frame_equal(nodes, again, check_exact=True)
+    drawn = _draws(np.arange(size), 6)
+    for tree, own in nodes.groupby("tree"):
+        split, at = own.set_index("node"), {}
+        for key, x, present, label in rows:
+            node = 1
+            while drawn[key, tree]:
+                at.setdefault(node, []).append((label, drawn[key, tree]))
+                feature, threshold = split.loc[node, ["feature", "threshold"]]
+                if feature < 0:
+                    break
+                node = 2 * node + ((x if feature == 0 else float(feature - 1 in present)) > threshold)
+        assert set(at) == set(split.index)
+        assert all(math.isclose(split.value[n], sum(l * w for l, w in found) / sum(w for _, w in found), rel_tol=1e-9)
+                   for n, found in at.items())
+
+
 def test_rows_reach_their_nodes_by_the_bins_of_their_numbers():
     table = _table_of_bins(np.array([[0, 1, 2, 3]]), np.array([1, 3]), np.array([0, 0]), 1)
     feature, cut = np.array([-1, 0, -1, 1, -1, -1, -1, -1]), np.array([0, 0, 0, 0, 0, 0, 0, 0])
